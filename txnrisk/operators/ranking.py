@@ -13,11 +13,10 @@ chunks (see ``prefix.running_sums``), so no group needs one task.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .prefix import running_sums
+from .prefix import running_sums, value_chunks
 
 ALL = "__all__"
 
@@ -30,27 +29,13 @@ def score_histogram(df: DataFrame, by: list[str], score: str = "score", label: s
     )
 
 
-def _score_chunks(hist: DataFrame, score: str, chunks: int) -> DataFrame:
-    """Descending chunk number over scores, from approximate score quantiles."""
-    if chunks <= 1:
-        return hist.withColumn("_chunk", F.lit(0))
-    levels = [i / chunks for i in range(1, chunks)]
-    edges = sorted(set(hist.agg(F.percentile_approx(score, levels, 10_000)).first()[0] or []))
-    if not edges:
-        return hist.withColumn("_chunk", F.lit(0))
-    splits = [-float("inf")] + [float(e) for e in edges] + [float("inf")]
-    b = Bucketizer(splits=splits, inputCol="_s", outputCol="_b", handleInvalid="keep")
-    out = b.transform(hist.withColumn("_s", F.col(score).cast("double")))
-    return out.withColumn("_chunk", (F.lit(len(edges)) - F.col("_b")).cast("int")).drop("_s", "_b")
-
-
 def cumulative_histogram(df: DataFrame, by: list[str], score: str = "score", label: str = "label",
                          chunks: int | None = None) -> DataFrame:
     """Histogram with inclusive cumulative ``cum_pos``, ``cum_neg`` from the top score down."""
     hist = score_histogram(df, by, score, label)
     if chunks is None:
         chunks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hist = _score_chunks(hist, score, chunks)
+    hist = value_chunks(hist, score, chunks, descending=True)
     return running_sums(hist, by, "_chunk", [F.col(score).desc()], ["pos", "neg"])
 
 
