@@ -9,6 +9,7 @@ temporary folder.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
@@ -71,3 +72,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     storage_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(fn) -> None:
+    """Make Python functions defined in this package travel with the task itself.
+
+    Executors then need no installed copy of the package to run a pandas UDF or a
+    grouped-state function built from library code.
+    """
+    from pyspark import cloudpickle
+
+    mod = sys.modules.get(getattr(fn, "__module__", "") or "")
+    if mod is not None and mod.__name__.split(".")[0] == __name__.split(".")[0]:
+        cloudpickle.register_pickle_by_value(mod)
