@@ -100,6 +100,21 @@ def add_class_weight(df: DataFrame, train_filter, label: str = LABEL) -> tuple[D
     return df.withColumn("w", F.when(F.col(label) == 1, F.lit(pw)).otherwise(F.lit(1.0))), pw
 
 
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def fit_partitions(rows: DataFrame, per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
+    """Fewer partitions for a small checkpointed training frame.
+
+    Tree learners run several jobs per tree level, each with one task per
+    partition; a partition of about ``per_partition`` rows keeps large fits fully
+    parallel while a small fit is not dominated by task overhead.
+    """
+    have = rows.rdd.getNumPartitions()
+    want = max(1, -(-rows.count() // per_partition))
+    return rows.coalesce(want) if want < have else rows
+
+
 def train_gbt(df: DataFrame, features: list[str], train_col: str, valid_col: str | None,
               params: GbtParams = GbtParams(), weight: str | None = "w", label: str = LABEL) -> PipelineModel:
     """Fits assembler + GBT on rows where ``train_col`` is true; rows where ``valid_col`` is true
@@ -110,7 +125,7 @@ def train_gbt(df: DataFrame, features: list[str], train_col: str, valid_col: str
         rows = rows.select(*cols, F.col(valid_col).alias("_is_valid"))
     else:
         rows = rows.select(*cols)
-    rows = cut_lineage(rows.withColumn(label, F.col(label).cast("double")))
+    rows = fit_partitions(cut_lineage(rows.withColumn(label, F.col(label).cast("double"))))
     gbt = GBTClassifier(
         labelCol=label, featuresCol="features", stepSize=params.step_size, maxDepth=params.max_depth,
         subsamplingRate=params.subsampling_rate, featureSubsetStrategy=params.feature_subset,
@@ -152,7 +167,7 @@ def fit_logistic(df: DataFrame, features: list[str], weight: str, reg: float, ma
     pipe = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"),
                             LogisticRegression(labelCol=label, weightCol=weight, regParam=reg, elasticNetParam=0.0,
                                                maxIter=max_iter, standardization=False, tol=1e-9)])
-    return pipe.fit(cut_lineage(df.withColumn(label, F.col(label).cast("double"))))
+    return pipe.fit(fit_partitions(cut_lineage(df.withColumn(label, F.col(label).cast("double")))))
 
 
 def fit_forest(df: DataFrame, features: list[str], weight: str, num_trees: int = 100, max_depth: int = 15,
@@ -161,7 +176,7 @@ def fit_forest(df: DataFrame, features: list[str], weight: str, num_trees: int =
                             RandomForestClassifier(labelCol=label, weightCol=weight, numTrees=num_trees,
                                                    maxDepth=max_depth, minInstancesPerNode=min_leaf, seed=seed,
                                                    featureSubsetStrategy="sqrt")])
-    return pipe.fit(cut_lineage(df.withColumn(label, F.col(label).cast("double"))))
+    return pipe.fit(fit_partitions(cut_lineage(df.withColumn(label, F.col(label).cast("double")))))
 
 
 # ---------------------------------------------------------------- persistence
