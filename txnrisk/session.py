@@ -79,10 +79,15 @@ def ship_by_value(fn) -> None:
     """Make Python functions defined in this package travel with the task itself.
 
     Executors then need no installed copy of the package to run a pandas UDF or a
-    grouped-state function built from library code.
+    grouped-state function built from library code. Every loaded module of the
+    package is registered, since such functions call helpers of other modules.
     """
     from pyspark import cloudpickle
 
+    pkg = __name__.split(".")[0]
     mod = sys.modules.get(getattr(fn, "__module__", "") or "")
-    if mod is not None and mod.__name__.split(".")[0] == __name__.split(".")[0]:
-        cloudpickle.register_pickle_by_value(mod)
+    if mod is None or mod.__name__.split(".")[0] != pkg:
+        return
+    for name, m in list(sys.modules.items()):
+        if m is not None and (name == pkg or name.startswith(pkg + ".")):
+            cloudpickle.register_pickle_by_value(m)
