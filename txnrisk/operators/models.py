@@ -67,7 +67,9 @@ class FeatureSpec:
 def fit_features(train: DataFrame, history: bool, exclude: tuple[str, ...] = (ID, TIME, LABEL)) -> FeatureSpec:
     """Frequency encodings of every string column, fitted on ``train`` only."""
     cols = string_features(train, exclude)
-    return FeatureSpec(cols, fit_value_counts(train, cols), history)
+    # The fitted table is small (distinct values per column) and joined once per column:
+    # materialise it once so each join plans as a broadcast of a known-size scan.
+    return FeatureSpec(cols, cut_lineage(fit_value_counts(train, cols)), history)
 
 
 def build_features(df: DataFrame, spec: FeatureSpec, timeline: DataFrame | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from ..operators.models import (GbtParams, add_class_weight, build_features, fea
 from ..operators.order import attach_split, split_positions
 from ..operators.ranking import confusion_rates, ranking_summary, safe_div
 from ..operators.selection import constant_filter, variance_filter
-from ..session import scratch_path
+from ..session import cut_lineage, scratch_path
 from ..sources.tables import (ID, IDENTITY, LABEL, LABELLED, TEMPLATE, TIME, UNLABELLED, read_table,
                               transactions, with_identity)
 from .rules import rule_input
@@ -40,7 +40,7 @@ def _fit(spark: SparkSession, data_dir: str, identity: bool = False, history: bo
     """Trains on the train split with early stopping on validation; returns (model, spec, features frame)."""
     df = _split_frame(spark, data_dir, identity)
     spec = fit_features(df.where(F.col("split") == "train").drop("r", "split"), history)
-    feats = build_features(df, spec)
+    feats = cut_lineage(build_features(df, spec))
     spec.feature_cols = feature_columns(feats)
     feats = feats.withColumn("_train", F.col("split") == "train").withColumn("_valid", F.col("split") == "validation")
     feats, _ = add_class_weight(feats, F.col("_train"))
