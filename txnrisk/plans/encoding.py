@@ -13,9 +13,10 @@ from ..functions.columns import log_amount, time_parts
 from ..operators.encoders import count_encode, frequency_encode, ordinal_encode, pair_encode
 from ..operators.entity_stats import attach_entity_stats, deviation_columns
 from ..operators.selection import constant_filter, feature_array, numeric_feature_columns, variance_filter
+from ..session import cut_lineage
 from ..sources.tables import AMOUNT, CARD, ID, LABEL, TIME, transactions
 from .evaluation import SPLIT_SQL
-from .features import amount_decile
+from .features import split_deciles
 from .splits import labelled_split
 
 CATEGORICAL = ["product_cd", "card4", "card6", "p_emaildomain", "r_emaildomain"]
@@ -136,7 +137,9 @@ def static_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full static feature set per transaction: clock parts, log amount, amount decile within
     the split, train-only entity statistics, card deviations and pair codes."""
     pair_cols = sorted({c for p in PAIRS for c in p})
-    s, train = _split(spark, data_dir, [AMOUNT, *STAT_ENTITIES, *pair_cols])
+    # The split frame feeds eight train-only fits and the deciles: materialise it once.
+    s = cut_lineage(labelled_split(spark, data_dir, [AMOUNT, *STAT_ENTITIES, *pair_cols]))
+    train = s.where(F.col("split") == "train")
     out = time_parts(s, TIME).withColumn("log_amt", log_amount(F.col(AMOUNT)))
     for e in STAT_ENTITIES:
         out = attach_entity_stats(out, train, e, AMOUNT, fill_spread=False)
@@ -148,7 +151,7 @@ def static_features(spark: SparkSession, data_dir: str) -> DataFrame:
         out = out.withColumns({f"{e}_amt_std": F.coalesce(f"{e}_amt_std", F.lit(0.0)),
                                f"{e}_amt_count": F.coalesce(f"{e}_amt_count", F.lit(0)).cast("long")})
     out = pair_encode(train, out, PAIRS, TIME, ID)
-    deciles = amount_decile(spark, data_dir).select(ID, "decile")
+    deciles = split_deciles(s).select(ID, "decile")
     return out.join(deciles, ID, "left").drop("r")
 
 

@@ -187,7 +187,11 @@ def amount_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     The per-split rank is a chunked running count over (amount, position), so no
     split has to sit in one task.
     """
-    s = labelled_split(spark, data_dir, [AMOUNT])
+    return split_deciles(labelled_split(spark, data_dir, [AMOUNT]))
+
+
+def split_deciles(s: DataFrame) -> DataFrame:
+    """(id, split, decile) for a split frame with ``r``, ``split`` and the amount."""
     ranked_src = s.where(F.col(AMOUNT).isNotNull()).select(ID, "split", "r", AMOUNT, F.lit(1).alias("one"))
     ranked_src = value_chunks(ranked_src, AMOUNT)
     ranked = running_sums(ranked_src, ["split"], "_chunk", [AMOUNT, "r"], ["one"])

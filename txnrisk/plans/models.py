@@ -242,7 +242,7 @@ def batch_score_submission(spark: SparkSession, data_dir: str, path: str | None
     spec = fit_features(lab.drop("origin"), history=True)
     feats = build_features(timeline, spec, timeline=timeline)
     spec.feature_cols = feature_columns(feats)
-    feats = feats.join(lab_pos, ID, "left")
+    feats = cut_lineage(feats.join(lab_pos, ID, "left"))
     feats = feats.withColumn("_train", (F.col("origin") == "labelled") & ~F.col("_holdout")) \
                  .withColumn("_valid", (F.col("origin") == "labelled") & F.col("_holdout"))
     feats, _ = add_class_weight(feats, F.col("_train"))

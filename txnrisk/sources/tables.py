@@ -31,9 +31,24 @@ DEFAULT_VERSION = "gbt_2026_10"
 CHALLENGER_VERSION = "gbt_2026_12"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table as a DataFrame; Parquet by default, a ``.csv`` folder if that is what exists."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
+    """One table as a DataFrame: ``{name}.parquet`` or, if only that exists, headered ``{name}.csv``.
+
+    CSV columns take ``schema`` when given; otherwise types are inferred, which costs
+    one extra pass over the files.
+    """
+    base = f"{data_dir.rstrip('/')}/{name}"
+    if _exists(spark, f"{base}.parquet") or not _exists(spark, f"{base}.csv"):
+        return spark.read.parquet(f"{base}.parquet")
+    reader = spark.read.option("header", True)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(f"{base}.csv")
 
 
 def distinct_by_id(df: DataFrame, key: str = ID) -> DataFrame:
