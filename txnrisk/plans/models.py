@@ -314,7 +314,7 @@ def rolling_backtest(spark: SparkSession, data_dir: str, folds: int = 3) -> Data
     if n < 100:
         raise ValueError("the backtest needs at least 100 transactions")
     v = int(math.floor(0.1 * n))
-    df = txn.join(p, ID)
+    df = cut_lineage(txn.join(p, ID))
     params = GbtParams(step_size=0.05, max_depth=6, min_instances_per_node=200, subsampling_rate=1.0,
                        feature_subset="all")
     results = []
@@ -323,7 +323,7 @@ def rolling_backtest(spark: SparkSession, data_dir: str, folds: int = 3) -> Data
         fold = df.where(F.col("r") < cut + v).withColumn("_train", F.col("r") < cut).withColumn(
             "_valid", F.col("r") >= cut)
         spec = fit_features(fold.where("_train").drop("r", "_train", "_valid"), history=False)
-        feats = build_features(fold, spec)
+        feats = cut_lineage(build_features(fold, spec))
         spec.feature_cols = [c for c in feature_columns(feats) if c not in ("_train", "_valid")]
         model = train_gbt(feats, spec.feature_cols, "_train", "_valid", params, weight=None)
         s = fraud_probability(model, feats.where("_valid")).select(F.col(LABEL).cast("int").alias("label"), "score")
