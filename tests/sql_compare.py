@@ -29,6 +29,8 @@ def _key(row):
 
 
 def _close(a, b) -> bool:
+    if a == b:
+        return True
     if isinstance(a, bool) or isinstance(b, bool):
         return a == b
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
