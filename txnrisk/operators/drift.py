@@ -1,7 +1,8 @@
 """Population stability (PSI) for many columns in one pass.
 
 Both sides are unpivoted to ``(column, value)``; the reference side's exact
-10%..90% quantiles per column give the bin edges (a table of one small array per
+10%..90% quantiles per column (``quantiles.grouped_quantiles``, no column held in
+one task) give the bin edges (a table of one small array per
 column); every value is binned as ``[lo, hi)`` with open ends by counting the
 edges at or below it; counts per (column, side, bin) are joined to the full bin
 list so empty bins take part with the 1e-10 smoothing.
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import FRACTIONAL
+from .quantiles import grouped_quantiles
 
 PSI_LEVELS = [k * 10 / 100 for k in range(1, 10)]
 SMOOTH = 1e-10
@@ -41,8 +43,8 @@ def psi_by_column(reference: DataFrame, current: DataFrame, cols: list[str],
                   levels: list[float] = PSI_LEVELS) -> DataFrame:
     """(column, psi) for every column in ``cols`` (numeric in both frames)."""
     ref, cur = _long(reference, cols, "ref"), _long(current, cols, "cur")
-    edges = ref.groupBy("column").agg(
-        F.array_sort(F.array_distinct(F.percentile("value", F.array(*[F.lit(x) for x in levels])))).alias("edges"))
+    edges = grouped_quantiles(ref, "column", "value", levels).groupBy("column").agg(
+        F.array_sort(F.array_distinct(F.collect_list("q"))).alias("edges"))
     both = ref.unionByName(cur).join(edges, "column")  # edges: one row per column
     binned = both.select("column", "side",
                          F.size(F.filter("edges", lambda e: e <= F.col("value"))).alias("bin"))
