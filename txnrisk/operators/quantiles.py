@@ -20,10 +20,35 @@ from ..session import cut_lineage
 from .prefix import running_sums, value_chunks
 
 
-def grouped_quantiles(df: DataFrame, by: str, value: str, levels: list[float]) -> DataFrame:
-    """(by, level, q) for each group with at least one non-null value; ``level`` indexes ``levels``."""
-    # Read four times below (chunk edges, chunk totals, running counts, sizes): materialise once.
+# Largest number of distinct values a group may have for the one-aggregate path: its buffer
+# then holds at most this many (value, count) pairs.
+MAX_BUFFERED_DISTINCT = 1_000_000
+
+
+def grouped_quantiles(df: DataFrame, by: str, value: str, levels: list[float],
+                      max_buffered: int = MAX_BUFFERED_DISTINCT) -> DataFrame:
+    """(by, level, q) for each group with at least one non-null value; ``level`` indexes ``levels``.
+
+    Groups whose distinct-value count is at most ``max_buffered`` use Spark's
+    ``percentile`` over their (value, count) pairs in one aggregate; larger groups
+    use the distributed rank matching.
+    """
     counts = cut_lineage(df.where(F.col(value).isNotNull()).groupBy(by, value).agg(F.count(F.lit(1)).alias("_k")))
+    distinct = counts.groupBy(by).agg(F.count(F.lit(1)).alias("_d"))
+    small = distinct.where(F.col("_d") <= max_buffered).select(by)
+    large = distinct.where(F.col("_d") > max_buffered).select(by)
+    fast = counts.join(small, by).groupBy(by).agg(
+        F.percentile(value, [float(q) for q in levels], F.col("_k")).alias("_qs")).select(
+        by, F.posexplode("_qs").alias("level", "q"))
+    if large.isEmpty():
+        return fast.select(by, F.col("level").cast("int").alias("level"), F.col("q").cast("double").alias("q"))
+    slow = _ranked_quantiles(counts.join(large, by), by, value, levels)
+    return fast.select(by, F.col("level").cast("int").alias("level"), F.col("q").cast("double").alias("q")) \
+        .unionByName(slow)
+
+
+def _ranked_quantiles(counts: DataFrame, by: str, value: str, levels: list[float]) -> DataFrame:
+    """Quantiles from (by, value, _k) counts by matching target ranks to running counts."""
     cum = running_sums(value_chunks(counts, value), [by], "_chunk", [value], ["_k"])
     sizes = counts.groupBy(by).agg(F.sum("_k").alias("_n"))
     per_level = F.explode(F.array(*[F.struct(F.lit(i).alias("level"), F.lit(float(q)).alias("q"))
