@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+import string
+import unicodedata
 import zlib
 
 import numpy as np
@@ -13,7 +15,9 @@ from pyspark.sql import functions as F
 from txnrisk.llm.common import arrow_map, read_table, saved, texts
 
 #: Words whose token ids a task remembers, and the longest such word; bounds the task's memory.
-REMEMBERED_WORDS, REMEMBERED_CHARS = 400_000, 80
+REMEMBERED_WORDS, REMEMBERED_CHARS = 200_000, 80
+#: Byte-level vocabularies write unprintable bytes as the characters from 256 on, in turn.
+BYTE_CHARS = {b: 256 + k for k, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 #: Characters of a text that are split into words at once.
 CHUNK = re.compile(r".{1,1000000}(?![^ \n])|[^ \n]+", re.DOTALL)
 
@@ -29,19 +33,29 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.model = self.tokenizer.model
 
     def __call__(self, text: str) -> bytes:
         return b"".join(self._part(m.group()) for m in CHUNK.finditer(text)) if len(text) > 1_000_000 else self._part(text)
 
+    def _word(self, word: str) -> bytes:
+        """A word's ids. Letters, and the marks after them, need none of the tokenizer's own splitting and cleaning."""
+        head = word.rstrip(string.punctuation)
+        if (head.isalpha() or not head) and "\u03a3" not in head and unicodedata.is_normalized("NFC", head):
+            parts = (head.lower().encode().decode("latin-1").translate(BYTE_CHARS), word[len(head):])
+            ids = [t.id for part in parts if part for t in self.model.tokenize(part)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
+
     def _part(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         known = self.known
-        if missing := [w for w in set(words) if w not in known]:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                missing = list(set(words))
-            ids = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            known |= {w: np.array(x.ids, "<u4").tobytes() for w, x in zip(missing, ids)}
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        missing = [w for w in set(words) if w not in known]
+        for w in missing:
+            known[w] = self._word(w)
         out = b"".join(map(known.__getitem__, words))
         for w in missing:
             if len(w) > REMEMBERED_CHARS:
