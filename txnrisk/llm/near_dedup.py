@@ -23,14 +23,14 @@ def unit(x: np.ndarray) -> np.ndarray:
     return ((x >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53
 
 
-def shingles(text: str, words: int = 5) -> tuple[np.ndarray, np.ndarray, bytes | None]:
+def shingles(text: str, words: int = 5) -> tuple[np.ndarray, np.ndarray, bytes]:
     """Hashes of a text's distinct word shingles, how often each occurs, and a key of its words.
 
-    Case and punctuation do not count. A text of fewer words is one shingle; one without words has none.
+    Case and punctuation do not count. A text of fewer words is one shingle; one without words has none, and its own characters as key.
     """
     found = WORD.findall(lowered(text))
     if not found:
-        return np.empty(0, np.uint64), np.empty(0), None
+        return np.empty(0, np.uint64), np.empty(0), b"-" + xxhash.xxh3_128_digest(text)
     h = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
     n = max(1, len(h) - words + 1)
     out = np.zeros(n, np.uint64)
@@ -145,12 +145,13 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, bands: int =
     texts of several groups, all pairs across those groups are compared, so that no link is lost
     and a large group of copies still costs one comparison for each text.
 
-    A null or empty text, or one without words, is a group of its own. A row without an id has a null group.
+    Texts without words are linked only if they are equal, a null one with empty ones. A row without
+    an id has a null group.
     """
     docs = docs.select("doc_id", "text")
     named = docs.filter("doc_id is not null")
     signs = saved(signed(named, bands, rows, weighted), "signatures")
-    classes = saved(signs.filter("key is not null").groupBy("key").agg(
+    classes = saved(signs.groupBy("key").agg(
         F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "text-classes")
     members = classes.select("id", F.posexplode("bands").alias("band", "value"))
     shared = saved(members.groupBy("band", "value").agg(F.min("id").alias("b"), F.count("*").alias("n")).filter("n > 1"), "buckets")
