@@ -43,6 +43,9 @@ class LeakIndex:
         self.items = [(i, np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in ws], np.int32))
                       for i, ws in found if len(ws) >= 4]
         self.edit_share, self.end = edit_share, len(self.vocabulary) + 1
+        self.pairs = np.zeros(1 << 22, bool)
+        for _, ids in self.items:
+            self.pairs[self._pair(ids)] = True
         self.tables = []
         spans: dict[int, list[tuple[int, int]]] = {}
         for k, (_, ids) in enumerate(self.items):
@@ -60,7 +63,13 @@ class LeakIndex:
                 codes = self._walk(stream, np.arange(len(anchors)) * span, span, picked, bits)
                 order = np.argsort(codes, kind="stable")
                 walks.append((picked, bits, codes[order], order))
-            self.tables.append((span, span - most, anchors, walks))
+            self.tables.append((span, span - 1 - 2 * most, anchors, walks))
+
+    @staticmethod
+    def _pair(ids: np.ndarray) -> np.ndarray:
+        """Places of neighbouring words in the table of pairs."""
+        x = ids.astype(np.uint32)
+        return (x[:-1] * np.uint32(0x9E3779B1) + x[1:] * np.uint32(0x85EBCA77)) >> np.uint32(10)
 
     def _walk(self, ids, starts, span, picked, bits):
         at, codes, picked = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.uint64), set(picked.tolist())
@@ -75,12 +84,12 @@ class LeakIndex:
     def candidates(self, ids: np.ndarray) -> set[tuple[int, int]]:
         """``(start of the item in ids, item)``, estimated from the windows that agree with one of its samples."""
         out = set()
-        known = np.concatenate([[0], np.cumsum(ids > 0)])
+        if len(ids) < 2:
+            return out
+        known = np.concatenate([[0], np.cumsum(self.pairs[self._pair(ids)] & (ids[1:] > 0) & (ids[:-1] > 0), dtype=np.int32)])
         for span, least, anchors, walks in self.tables:
-            if len(ids) < least:
-                continue
-            ends = np.minimum(np.arange(len(ids)) + span, len(ids))
-            starts = np.flatnonzero((known[ends] - known[:-1] >= least) & (ids > -1))
+            within = np.concatenate([known[span - 1:], np.full(min(span - 1, len(known)), known[-1])])[:len(known)] - known
+            starts = np.flatnonzero(within >= least)
             for picked, bits, codes, order in walks if len(starts) else ():
                 own = self._walk(ids, starts, span, picked, bits)
                 low, high = np.searchsorted(codes, own), np.searchsorted(codes, own, "right")

@@ -7,7 +7,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import WORD, arrow_map, lowered, read_table, saved, taken, texts
+from txnrisk.llm.common import WORD, arrow_map, lowered, read_table, saved, texts
 from txnrisk.llm.components import connected_components
 
 
@@ -106,8 +106,8 @@ def signed(docs: DataFrame, bands: int, rows: int, weighted: bool) -> DataFrame:
     return arrow_map(docs.select("doc_id", "text"), sign, f"doc_id {id_type}, key binary, bands array<bigint>")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, threshold: float, weighted: bool) -> DataFrame:
-    """The ``(a, b)`` pairs of documents whose shingles are exactly ``threshold`` alike or more."""
+def compared(pairs: DataFrame, docs: DataFrame, weighted: bool) -> DataFrame:
+    """``(a, b)`` pairs of documents with ``apart``, the exact Jaccard distance of their shingles."""
     left = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
 
@@ -115,20 +115,18 @@ def verified(pairs: DataFrame, docs: DataFrame, threshold: float, weighted: bool
         last: list = [None, None]  # many pairs in a row share their second text
 
         def step(batch):
-            keep = []
-            for k, (x, y) in enumerate(zip(texts(batch, "text_a"), texts(batch, "text_b"))):
+            apart = []
+            for x, y in zip(texts(batch, "text_a"), texts(batch, "text_b")):
                 if y != last[0]:
                     last[:] = y, shingles(y)
                 (s, n, _), (t, m, _) = shingles(x), last[1]
                 _, i, j = np.intersect1d(s, t, assume_unique=True, return_indices=True)
                 both = np.minimum(n[i], m[j]).sum() if weighted else len(i)
-                if both >= threshold * ((n.sum() + m.sum() if weighted else len(s) + len(t)) - both):
-                    keep.append(k)
-            return {name: taken(batch, name, keep) for name in ("a", "b")}
+                apart.append(1 - both / ((n.sum() + m.sum() if weighted else len(s) + len(t)) - both))
+            return {"a": batch.column("a"), "b": batch.column("b"), "apart": apart}
         return step
 
-    schema = pairs.select("a", "b").schema
-    return arrow_map(pairs.join(left, "a").join(right, "b"), compare, schema)
+    return arrow_map(pairs.join(left, "a").join(right, "b"), compare, pairs.select("a", "b").withColumn("apart", F.lit(0.0)).schema)
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, bands: int = 16, rows: int = 5,
@@ -141,9 +139,11 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, bands: int =
     signatures are candidates, and every link is checked on the whole texts. With the default bands
     a pair at 0.8 is a candidate with a chance of 99.8 %.
 
-    A bucket's texts are first compared with its smallest id only. Where that leaves a bucket with
-    texts of several groups, all pairs across those groups are compared, so that no link is lost
-    and a large group of copies still costs one comparison for each text.
+    A bucket's texts are first compared with its hub only, the text that has most company in all its
+    buckets, so a large group of copies costs one comparison for each text. Where that leaves a
+    bucket with texts of several groups, pairs across those groups are compared too, unless their
+    distances from the hub differ so much that the triangle inequality rules out a link. So no
+    candidate's link is lost.
 
     Texts without words are linked only if they are equal, a null one with empty ones. A row without
     an id has a null group.
@@ -153,19 +153,25 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, bands: int =
     signs = saved(signed(named, bands, rows, weighted), "signatures")
     classes = saved(signs.groupBy("key").agg(
         F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "text-classes")
+    limit = 1 - threshold + 1e-12
     members = classes.select("id", F.posexplode("bands").alias("band", "value"))
-    shared = saved(members.groupBy("band", "value").agg(F.min("id").alias("b"), F.count("*").alias("n")).filter("n > 1"), "buckets")
-    inside = saved(members.join(shared.drop("n"), ["band", "value"]), "bucket-members")
-    first = saved(inside.filter("id != b").select(F.col("id").alias("a"), "b").distinct(), "pairs")
-    links = saved(verified(first, named, threshold, weighted), "near-links")
-
-    groups = saved(connected_components(links), "groups")
-    inside = inside.join(groups, "id", "left").select("band", "value", "id", F.coalesce("component", "id").alias("g"))
+    shared = saved(members.groupBy("band", "value").agg(F.count("*").alias("n")).filter("n > 1"), "buckets")
+    inside = saved(members.join(shared, ["band", "value"]), "bucket-members")
+    company = inside.groupBy("id").agg(F.sum("n").alias("company"))
+    hubs = inside.join(company, "id").groupBy("band", "value").agg(F.min_by("id", F.struct(-F.col("company"), "id")).alias("b"))
+    inside = saved(inside.join(saved(hubs, "hubs"), ["band", "value"]).select("band", "value", F.col("id").alias("a"), "b"), "hub-members")
+    first = saved(compared(saved(inside.filter("a != b").select("a", "b").distinct(), "pairs"), named, weighted), "hub-distances")
+    links = first.filter(F.col("apart") <= limit).select("a", "b")
+
+    groups = saved(connected_components(links), "groups").withColumnRenamed("id", "a")
+    inside = inside.join(first, ["a", "b"], "left").join(groups, "a", "left").select(
+        "band", "value", "a", F.coalesce("component", "a").alias("g"), F.coalesce("apart", F.lit(0.0)).alias("from_hub"))
     several = inside.groupBy("band", "value").agg(F.min("g").alias("low"), F.max("g").alias("high")).filter("low != high")
     rest = saved(inside.join(several.select("band", "value"), ["band", "value"]), "mixed-buckets")
-    other = rest.select("band", "value", F.col("id").alias("b"), F.col("g").alias("h"))
-    across = rest.withColumnRenamed("id", "a").join(other, ["band", "value"]).filter("g > h").select("a", "b").distinct()
-    more = saved(verified(saved(across.join(first, ["a", "b"], "left_anti"), "pairs-across"), named, threshold, weighted), "links-across")
+    other = rest.select("band", "value", F.col("a").alias("b"), F.col("g").alias("h"), F.col("from_hub").alias("other_from_hub"))
+    near = (F.col("g") > F.col("h")) & (F.abs(F.col("from_hub") - F.col("other_from_hub")) <= limit) & (F.least("from_hub", "other_from_hub") > 0)
+    across = saved(rest.join(other, ["band", "value"]).filter(near).select("a", "b").distinct(), "pairs-across")
+    more = saved(compared(across, named, weighted).filter(F.col("apart") <= limit).select("a", "b"), "links-across")
     groups = connected_components(links.union(more))
 
     of_text = classes.join(groups, "id", "left").select("key", F.coalesce("component", "id").alias("group_id"))

@@ -161,7 +161,7 @@ class ToxicSpans:
         return score
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, toxic_texts: int = 1500, clean_texts: int = 6000) -> ToxicSpans:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, toxic_texts: int = 600, clean_texts: int = 1800) -> ToxicSpans:
     """The field, learned from about so many whole texts of either label; without any it finds nothing toxic.
 
     A text counts once, whatever its copies; null labels and texts are left out.
