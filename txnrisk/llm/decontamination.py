@@ -32,12 +32,13 @@ class LeakIndex:
     candidate for the items with which it agrees in all ``samples`` steps picked for one of the
     ``repeats`` walks.
 
-    Windows are as long as the item, rounded down to a multiple of ``grain`` words, and lie at both
-    its ends. Before the walks, a window is passed over if it has too few words that occur in any
-    item to lie within the allowed edits.
+    A short item is one window; a longer one is covered by overlapping windows of ``window`` words, as
+    walks over a whole long item meet too many edits. Before the walks, a window is passed over
+    if it has too few word pairs that occur in any item: an edit spoils two at most, and some window
+    of an item has no more than its share of the allowed edits.
     """
 
-    def __init__(self, items: list[tuple[object, str]], edit_share: float, repeats: int = 16, samples: int = 4, grain: int = 8):
+    def __init__(self, items: list[tuple[object, str]], edit_share: float, repeats: int = 8, samples: int = 4, window: int = 8):
         found = [(i, WORD.findall(lowered(t or ""))) for i, t in items]
         self.vocabulary: dict[str, int] = {}
         self.items = [(i, np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in ws], np.int32))
@@ -49,21 +50,19 @@ class LeakIndex:
         self.tables = []
         spans: dict[int, list[tuple[int, int]]] = {}
         for k, (_, ids) in enumerate(self.items):
-            span = len(ids) // grain * grain or len(ids)
-            spans.setdefault(span, []).extend((k, at) for at in {0, len(ids) - span})
+            span = min(len(ids), window)
+            spans.setdefault(span, []).extend((k, at) for at in {*range(0, len(ids) - span, max(1, span // 2)), len(ids) - span})
         random = np.random.default_rng(7)
         for span, anchors in sorted(spans.items()):
             stream = np.concatenate([self.items[k][1][at:at + span] for k, at in anchors])
-            most = max(int(edit_share * len(self.items[k][1])) for k, _ in anchors)
-            walks = []
-            for _ in range(repeats):
-                picked = np.sort(random.choice(2 * span, min(samples, 2 * span), replace=False))
-                bits = random.integers(0, 2, (picked[-1] + 1, self.end + 1), dtype=np.int8)
-                bits[:, self.end] = 0
-                codes = self._walk(stream, np.arange(len(anchors)) * span, span, picked, bits)
-                order = np.argsort(codes, kind="stable")
-                walks.append((picked, bits, codes[order], order))
-            self.tables.append((span, span - 1 - 2 * most, anchors, walks))
+            picked = np.zeros((2 * span, repeats), bool)
+            for k in range(repeats):
+                picked[random.choice(2 * span, min(samples, 2 * span), replace=False), k] = True
+            moves = random.integers(0, 1 << 32, (2 * span, repeats, 1), dtype=np.uint32) | np.uint32(1)
+            walk = (span, picked, moves)
+            codes = self._walk(stream, np.arange(len(anchors)) * span, *walk)
+            order = np.argsort(codes, axis=1, kind="stable")
+            self.tables.append((span - 1 - 2 * int(edit_share * span), anchors, walk, np.take_along_axis(codes, order, 1), order))
 
     @staticmethod
     def _pair(ids: np.ndarray) -> np.ndarray:
@@ -71,14 +70,17 @@ class LeakIndex:
         x = ids.astype(np.uint32)
         return (x[:-1] * np.uint32(0x9E3779B1) + x[1:] * np.uint32(0x85EBCA77)) >> np.uint32(10)
 
-    def _walk(self, ids, starts, span, picked, bits):
-        at, codes, picked = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.uint64), set(picked.tolist())
-        for step, bit in enumerate(bits):
-            word = np.where(at < span, ids[np.minimum(starts + at, len(ids) - 1)], self.end)
-            if step in picked:
-                codes = (codes + word.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-                codes ^= codes >> np.uint64(29)
-            at += bit[word]
+    def _walk(self, ids, starts, span, picked, moves):
+        """Hashes of the words that each repeat picks from its walks over the windows."""
+        at = np.zeros((picked.shape[1], len(starts)), np.int32)
+        codes = np.zeros(at.shape, np.uint64)
+        for pick, move in zip(picked, moves):
+            inside = at < span
+            word = np.where(inside, ids[np.minimum(starts + at, len(ids) - 1)], self.end).astype(np.uint32)
+            if pick.any():
+                own = (codes[pick] + word[pick] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+                codes[pick] = own ^ (own >> np.uint64(29))
+            at += ((word * move) >> np.uint32(31)).astype(np.int32) & inside
         return codes
 
     def candidates(self, ids: np.ndarray) -> set[tuple[int, int]]:
@@ -87,14 +89,14 @@ class LeakIndex:
         if len(ids) < 2:
             return out
         known = np.concatenate([[0], np.cumsum(self.pairs[self._pair(ids)] & (ids[1:] > 0) & (ids[:-1] > 0), dtype=np.int32)])
-        for span, least, anchors, walks in self.tables:
+        for least, anchors, walk, codes, order in self.tables:
+            span = walk[0]
             within = np.concatenate([known[span - 1:], np.full(min(span - 1, len(known)), known[-1])])[:len(known)] - known
             starts = np.flatnonzero(within >= least)
-            for picked, bits, codes, order in walks if len(starts) else ():
-                own = self._walk(ids, starts, span, picked, bits)
-                low, high = np.searchsorted(codes, own), np.searchsorted(codes, own, "right")
+            for own, table, items in zip(self._walk(ids, starts, *walk), codes, order) if len(starts) else ():
+                low, high = np.searchsorted(table, own), np.searchsorted(table, own, "right")
                 for k in np.flatnonzero(high > low):
-                    out.update((int(starts[k]) - anchors[a][1], anchors[a][0]) for a in order[low[k]:high[k]])
+                    out.update((int(starts[k]) - anchors[a][1], anchors[a][0]) for a in items[low[k]:high[k]])
         return out
 
     def leaks(self, batch_texts: list[str]) -> list[tuple[int, object, int, int, int]]:
@@ -115,6 +117,8 @@ class LeakIndex:
                 continue
             if start >= low and np.array_equal(item, ids[start:start + len(item)]):
                 edits, a, b = 0, start, start + len(item)
+            elif np.isin(item, ids[low:high]).sum() < len(item) - slack:
+                continue
             else:
                 edits, a, b = fewest_edits(item, ids[low:high])
                 a, b = low + a, low + b
