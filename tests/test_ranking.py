@@ -65,3 +65,11 @@ def test_threshold_report_counts(spark):
     fp = sum(1 for *_, y, s in rows if y == 0 and s >= 0.5)
     assert (r["tp"], r["fp"]) == (tp, fp)
     assert r["tp"] + r["fp"] + r["tn"] + r["fn"] == len(rows)
+
+
+def test_auc_of_a_hundred_billion_rows(spark):
+    rows = spark.createDataFrame([(0.9, 2_000_000_000, 10_000_000_000), (0.5, 1_000_000_000, 40_000_000_000),
+                                  (0.1, 500_000_000, 50_000_000_000)], "score double, pos long, neg long")
+    got = ranking_summary(rows, []).first()
+    above = 10 * (2 / 2) + 40 * (2 + 1 / 2) + 50 * (3 + 0.5 / 2)  # positives above each negative, ties count half
+    assert got["roc_auc"] == pytest.approx(above / (3.5 * 100))

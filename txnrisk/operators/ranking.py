@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .prefix import running_sums, value_chunks
 
 ALL = "__all__"
@@ -31,8 +32,12 @@ def score_histogram(df: DataFrame, by: list[str], score: str = "score", label: s
 
 def cumulative_histogram(df: DataFrame, by: list[str], score: str = "score", label: str = "label",
                          chunks: int | None = None) -> DataFrame:
-    """Histogram with inclusive cumulative ``cum_pos``, ``cum_neg`` from the top score down."""
-    hist = score_histogram(df, by, score, label)
+    """Histogram with inclusive cumulative ``cum_pos``, ``cum_neg`` from the top score down.
+
+    Rows that already count labels in ``pos`` and ``neg`` are taken as the histogram.
+    """
+    counted = {"pos", "neg"} <= set(df.columns)
+    hist = cut_lineage(df if counted else score_histogram(df, by, score, label))  # read for the chunk edges, their totals and the sums
     if chunks is None:
         chunks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hist = value_chunks(hist, score, chunks, descending=True)
@@ -60,7 +65,7 @@ def ranking_summary(df: DataFrame, by: list[str], score: str = "score", label: s
     agg = cum.groupBy(*grouped).agg(
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
-        F.sum(F.col("neg") * (2 * F.col("cum_pos") - F.col("pos"))).alias("_auc2"),
+        F.sum(F.col("neg").cast("double") * (2.0 * F.col("cum_pos") - F.col("pos"))).alias("_auc2"),
         F.sum(F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("_ap"),
         *extra,
     )

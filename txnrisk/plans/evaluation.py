@@ -15,9 +15,10 @@ from ..operators import decisions as D
 from ..operators.order import chronological_positions, split_positions
 from ..operators.ranking import (overall_to_null, ranking_summary, safe_div, threshold_report,
                                  with_overall_group)
+from ..session import scratch_path
 from ..sources.tables import (CHALLENGER_VERSION, DEFAULT_VERSION, ID, LABEL, LABELLED, SCORES,
                               TEMPLATE, distinct_by_id, is_missing, labelled_scores, latest_scores,
-                              read_table)
+                              read_table, write_submission)
 
 # DuckDB building blocks shared by the SQL constants below.
 LATEST_SCORES_SQL = """
@@ -444,11 +445,14 @@ SELECT l.model_version, (SELECT count(*) FROM lt) AS labelled, count(*) AS score
 FROM latest l JOIN lt USING (transaction_id) GROUP BY l.model_version"""
 
 
-def template_align(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION) -> DataFrame:
-    """Template rows in ``row_pos`` order with the latest score of each id (null if none)."""
+def template_align(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION,
+                   path: str | None = None) -> DataFrame:
+    """Template rows in ``row_pos`` order with the latest score of each id (null if none), also written as CSV under ``path``."""
     tpl = read_table(spark, data_dir, TEMPLATE).select("row_pos", ID)
     s = latest_scores(read_table(spark, data_dir, SCORES), version).select(ID, F.col("score").alias(LABEL))
-    return tpl.join(s, ID, "left").select("row_pos", ID, LABEL).orderBy("row_pos")
+    out = tpl.join(s, ID, "left").select("row_pos", ID, LABEL)
+    write_submission(out, path or scratch_path(spark, "template-csv"))
+    return out.orderBy("row_pos")
 
 
 TEMPLATE_ALIGN_SQL = f"""WITH {LATEST_SCORES_SQL.strip()}

@@ -4,6 +4,7 @@ and the rolling backtest."""
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 
@@ -20,9 +21,9 @@ from ..operators.models import (GbtParams, add_class_weight, build_features, fea
 from ..operators.order import attach_split, split_positions
 from ..operators.ranking import confusion_rates, ranking_summary, safe_div
 from ..operators.selection import constant_filter, variance_filter
-from ..session import cut_lineage, scratch_path
+from ..session import cut_lineage, scratch_path, storage_root
 from ..sources.tables import (ID, IDENTITY, LABEL, LABELLED, TEMPLATE, TIME, UNLABELLED, read_table,
-                              transactions, with_identity)
+                              path_exists, transactions, with_identity, write_submission)
 from .rules import rule_input
 
 NON_FEATURES = (ID, TIME, LABEL)
@@ -81,7 +82,7 @@ def feature_importance(spark: SparkSession, data_dir: str, kind: str = "gain") -
     model, spec, _ = _fit(spark, data_dir)
     imp = gain_importance(model, spec.feature_cols) if kind == "gain" else \
         {k: float(v) for k, v in split_counts(model, spec.feature_cols).items()}
-    ranked = sorted(imp.items(), key=lambda t: (-t[1], t[0]))
+    ranked = sorted(((c.removesuffix("_freq"), v) for c, v in imp.items()), key=lambda t: (-t[1], t[0]))
     return spark.createDataFrame([(f, float(v), i + 1) for i, (f, v) in enumerate(ranked)],
                                  "feature string, importance double, rank int")
 
@@ -213,7 +214,7 @@ def train_and_decide(spark: SparkSession, data_dir: str, path: str | None = None
     scores.write.mode("overwrite").parquet(os.path.join(path, "scores"))
     scores = spark.read.parquet(os.path.join(path, "scores"))
     val, test = scores.where(F.col("split") == "validation"), scores.where(F.col("split") == "test")
-    th = D.thresholds_balanced(val).first()
+    th = D.thresholds_balanced(val, max_review_rate=1.0, max_false_decline=1.0).first()
     low, high = float(th["low"]), float(th["high"])
     save_bundle(os.path.join(path, "bundle"), model, spec, {"review_threshold": low, "block_threshold": high})
     rank = ranking_summary(val, []).select("roc_auc", "average_precision")
@@ -250,8 +251,7 @@ def batch_score_submission(spark: SparkSession, data_dir: str, path: str | None
     scored = fraud_probability(model, feats.where(F.col("origin") == "unlabelled")).select(ID, "score")
     tpl = read_table(spark, data_dir, TEMPLATE).select("row_pos", ID)
     out = tpl.join(scored, ID, "left").select("row_pos", ID, F.col("score").cast("double").alias(LABEL))
-    out.orderBy("row_pos").select(ID, LABEL).write.mode("overwrite").option("header", True).csv(
-        os.path.join(path, "submission_csv"))
+    write_submission(out, os.path.join(path, "submission_csv"))
     return out.orderBy("row_pos").select(ID, LABEL)
 
 
@@ -262,16 +262,25 @@ def _cascade_model(spark: SparkSession, data_dir: str):
     return model, spec, feats, val, float(best["threshold"]), float(best["value"])
 
 
+def _cascade_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the cascade's model for one data folder is kept unless a path is given."""
+    return os.path.join(storage_root(spark), "cascade", hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+
+
 def cascade_train(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Second-tier model of the cascade and its F2-optimal threshold on validation (saved together)."""
+    """Second-tier model of the cascade and its F2-optimal threshold on validation, saved together for ``cascade_score``."""
     model, spec, _, val, th, f2 = _cascade_model(spark, data_dir)
-    save_bundle(path or scratch_path(spark, "cascade"), model, spec, {"threshold": th})
+    save_bundle(path or _cascade_path(spark, data_dir), model, spec, {"threshold": th})
     auc = ranking_summary(val, []).select("roc_auc")
     return auc.select(F.lit(th).alias("threshold"), F.lit(f2).alias("f2"), "roc_auc")
 
 
-def _cascade_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, spec, feats, _, th, _ = _cascade_model(spark, data_dir)
+def _cascade_rows(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:
+    path = path or _cascade_path(spark, data_dir)
+    if not path_exists(spark, os.path.join(path, "meta")):
+        cascade_train(spark, data_dir, path)
+    model, spec, meta = load_bundle(spark, path)
+    th, feats = meta["threshold"], build_features(transactions(spark, data_dir), spec)
     ev = R.evaluate(rule_input(spark, data_dir), R.default_rules()).select(ID, "flagged", "fired")
     flagged = ev.where("flagged").join(feats, ID)
     scored = fraud_probability(model, flagged).select(
@@ -283,14 +292,17 @@ def _cascade_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.unionByName(passed)
 
 
-def cascade_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules first; only flagged transactions reach the model and its threshold."""
-    return _cascade_rows(spark, data_dir)
+def cascade_score(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Rules first; only flagged transactions reach the saved model and its threshold.
+
+    The model is trained only if none has been saved yet.
+    """
+    return _cascade_rows(spark, data_dir, path)
 
 
-def cascade_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cascade_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Rows ending at each tier and their shares, and the cascade's final confusion metrics and ROC-AUC."""
-    rows = _cascade_rows(spark, data_dir).join(transactions(spark, data_dir).select(ID, LABEL), ID)
+    rows = _cascade_rows(spark, data_dir, path).join(transactions(spark, data_dir).select(ID, LABEL), ID)
     y, p = F.col(LABEL) == 1, F.col("prediction") == 1
     c = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("tier") == 1).alias("tier1_rows"),
                  F.count_if(F.col("tier") == 2).alias("tier2_rows"), F.count_if(p & y).alias("tp"),

@@ -168,7 +168,7 @@ def monitoring_report(spark: SparkSession, data_dir: str, version: str = DEFAULT
 
 def adversarial_validation(spark: SparkSession, data_dir: str, cap: int = 20_000, seed: int = 42) -> DataFrame:
     """Can a balanced logistic regression tell the two periods apart? In-sample ROC-AUC, side sizes
-    and the ten largest absolute coefficients (``coef:<feature>``)."""
+    and the ten largest absolute coefficients under their features' names."""
     ref, cur = _periods(spark, data_dir)
     cols = _shared_numeric(ref, cur, (ID, TIME))
 
@@ -192,6 +192,6 @@ def adversarial_validation(spark: SparkSession, data_dir: str, cap: int = 20_000
     auc = ranking_summary(scored, []).select(F.lit("roc_auc").alias("item"), F.col("roc_auc").alias("value"))
     coefs = sorted(zip(cols, model.coefficients.toArray().tolist()), key=lambda t: (-abs(t[1]), t[0]))[:10]
     rest = spark.createDataFrame(
-        [("source_rows", float(n0)), ("target_rows", float(n1))] + [(f"coef:{c}", float(v)) for c, v in coefs],
+        [("source_rows", float(n0)), ("target_rows", float(n1))] + [(c, float(v)) for c, v in coefs],
         "item string, value double")
     return auc.unionByName(rest)

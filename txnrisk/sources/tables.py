@@ -31,7 +31,7 @@ DEFAULT_VERSION = "gbt_2026_10"
 CHALLENGER_VERSION = "gbt_2026_12"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -44,13 +44,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
     one extra pass over the files.
     """
     base = f"{data_dir.rstrip('/')}/{name}"
-    if _exists(spark, f"{base}.parquet") or not _exists(spark, f"{base}.csv"):
+    if path_exists(spark, f"{base}.parquet") or not path_exists(spark, f"{base}.csv"):
         return spark.read.parquet(f"{base}.parquet")
     reader = spark.read.option("header", True)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(f"{base}.csv")
 
 
+def write_submission(rows: DataFrame, path: str) -> None:
+    """Writes ``(transaction_id, is_fraud)`` as headered CSV under ``path``, in ``row_pos`` order over all files."""
+    rows.orderBy("row_pos").select(ID, LABEL).write.mode("overwrite").option("header", True).csv(path)
+
+
 def distinct_by_id(df: DataFrame, key: str = ID) -> DataFrame:
     """One row per key. Rows that share a key are exact copies, so any survivor is the row.
 

@@ -36,7 +36,7 @@ from .io import SEQ
 SALTS = 16
 MAX_BINS = 10
 APPROVE_BELOW = 0.5
-LATEST_STATE = "scored_at timestamp, score double, window_start timestamp"
+LATEST_STATE = "scored_at timestamp, score double, window_start timestamp, changes long"
 PARTIAL_STATE = "rows binary, seq long"
 
 
@@ -62,26 +62,29 @@ def _latest_fn(salts: int):
             return
         tid = group[0]
         salt = int(tid) % salts
-        out = []
+        out, change = [], old[3] + 1 if old is not None else 1
         if old is not None and _valid(old[1]):
-            out.append((pd.Timestamp(old[2]), salt, tid, float(old[1]), -1))
+            out.append((pd.Timestamp(old[2]), salt, tid, float(old[1]), -1, change))
         if _valid(best[1]):
-            out.append((pd.Timestamp(best[2]), salt, tid, float(best[1]), 1))
+            out.append((pd.Timestamp(best[2]), salt, tid, float(best[1]), 1, change))
         kept = None if best[1] is None or (not isinstance(best[1], float) and pd.isna(best[1])) else float(best[1])
-        state.update((pd.Timestamp(best[0]).to_pydatetime(), kept, pd.Timestamp(best[2]).to_pydatetime()))
+        state.update((pd.Timestamp(best[0]).to_pydatetime(), kept, pd.Timestamp(best[2]).to_pydatetime(), change))
         if out:
-            yield pd.DataFrame(out, columns=["window_start", "salt", ID, "score", "op"])
+            yield pd.DataFrame(out, columns=["window_start", "salt", ID, "score", "op", "change"])
 
     return update
 
 
 def latest_state(scores: DataFrame, salts: int = SALTS) -> DataFrame:
-    """Changes of the latest score per transaction, as (window_start, salt, id, score, op ±1)."""
+    """Changes of the latest score per transaction, as (window_start, salt, id, score, op ±1, change).
+
+    ``change`` counts a transaction's changes, so that several can be applied in order at once.
+    """
     rows = scores.select(ID, F.col("scored_at").cast("timestamp").alias("scored_at"), "score",
                          F.window(F.col("scored_at").cast("timestamp"), "1 hour").start.alias("window_start"))
     out = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("salt", T.LongType()),
                         T.StructField(ID, T.LongType()), T.StructField("score", T.DoubleType()),
-                        T.StructField("op", T.IntegerType())])
+                        T.StructField("op", T.IntegerType()), T.StructField("change", T.LongType())])
     fn = _latest_fn(salts)
     ship_by_value(fn)
     return rows.groupBy(ID).applyInPandasWithState(fn, out, LATEST_STATE, "append", GroupStateTimeout.NoTimeout)
@@ -96,10 +99,8 @@ def _partial_fn(edges: list[float]):
             cur, seq = _unpack(state.get[0]), state.get[1]
         else:
             cur, seq = pd.DataFrame({ID: pd.Series(dtype="int64"), "score": pd.Series(dtype="float64")}), 0
-        gone = ch.loc[ch["op"] < 0, ID]
-        cur = cur[~cur[ID].isin(gone)]
-        ins = ch.loc[ch["op"] > 0, [ID, "score"]]
-        cur = pd.concat([cur[~cur[ID].isin(ins[ID])], ins], ignore_index=True)
+        last = ch.sort_values(["change", "op"]).drop_duplicates(ID, keep="last")
+        cur = pd.concat([cur[~cur[ID].isin(last[ID])], last.loc[last["op"] > 0, [ID, "score"]]], ignore_index=True)
         seq += 1
         state.update((_pack(cur), seq))
         s = cur["score"].to_numpy(np.float64)
