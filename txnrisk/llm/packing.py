@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import string
+import struct
 import unicodedata
 import zlib
 
@@ -46,7 +47,7 @@ class WordIds:
             ids = [t.id for part in parts if part for t in self.model.tokenize(part)]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _part(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
