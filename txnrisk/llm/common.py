@@ -74,8 +74,9 @@ def crc_mod(column: str, n: int) -> Column:
 def bounded_sample(df: DataFrame, by: str, key: str, rows: int) -> DataFrame:
     """At most about ``rows`` rows for each value of ``by``, chosen by a hash of ``key``.
 
-    A count for each value sets the hash's cut-off, so no rows are sorted or gathered.
+    A count for each value sets the hash's cut-off, so no rows are sorted or gathered. The counts are
+    stored first: their size then shows that ``df`` need not be shuffled to meet them.
     """
-    counts = df.groupBy(F.col(by).alias("_by")).agg(F.count("*").alias("_n"))
+    counts = saved(df.groupBy(F.col(by).alias("_by")).agg(F.count("*").alias("_n")), "counts")
     share = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) / 1_000_000
     return df.join(counts, F.col(by) == F.col("_by")).filter(share * F.col("_n") < rows).drop("_by", "_n")
