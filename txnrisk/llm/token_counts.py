@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+import string
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.common import arrow_map, texts
+from txnrisk.llm.packing import BYTE_CHARS
 
 #: Characters of a leaf, and how far edits may swell one before its text's tree is built anew.
 LEAF, SWOLLEN = 512, 8192
@@ -26,10 +28,19 @@ class TokenCounter:
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
 
     def _count(self, part: str) -> int:
         return len(self.tokenizer.encode(part, add_special_tokens=False).ids)
 
+    def _count_word(self, word: str) -> int:
+        """Letters with a space before and marks after them need none of the tokenizer's own splitting."""
+        head = word.rstrip(string.punctuation)
+        if not head.removeprefix(" ").isalpha():
+            return self._count(word)
+        parts = (head.encode().decode("latin-1").translate(BYTE_CHARS), word[len(head):])
+        return sum(len(self.model.tokenize(part)) for part in parts if part)
+
     def __call__(self, part: str) -> int:
         if not part or BLANKS.search(part):
             return self._count(part) if part else 0
@@ -40,7 +51,7 @@ class TokenCounter:
         for word in ([head] if head else []) + [" " + w for w in rest]:
             n = self.known.get(word)
             if n is None:
-                n = self._count(word)
+                n = self._count_word(word)
                 if len(word) < 80:
                     self.known[word] = n
             total += n
