@@ -129,6 +129,25 @@ def compared(pairs: DataFrame, docs: DataFrame, weighted: bool) -> DataFrame:
     return arrow_map(pairs.join(left, "a").join(right, "b"), compare, pairs.select("a", "b").withColumn("apart", F.lit(0.0)).schema)
 
 
+def shared_sizes(ids: DataFrame, docs: DataFrame, weighted: bool) -> DataFrame:
+    """``size`` of each text ``a`` in ``ids`` in shingles, and how many of them are ``common``: held by another of these texts too."""
+    def cut():
+        def step(batch):
+            sets = [shingles(t) for t in texts(batch)]
+            return {"a": batch.column("a"), "shingles": [s.view(np.int64) for s, _, _ in sets],
+                    "weights": [n if weighted else np.ones(len(n)) for _, n, _ in sets]}
+        return step
+
+    held = ids.join(docs.select(F.col("doc_id").alias("a"), "text"), "a")
+    id_type = ids.schema["a"].dataType.simpleString()
+    each = arrow_map(held, cut, f"a {id_type}, shingles array<bigint>, weights array<double>").select(
+        "a", F.explode(F.arrays_zip("shingles", "weights")).alias("x")).select("a", "x.shingles", "x.weights")
+    of_shingle = each.groupBy("shingles").agg(F.count("*").alias("n"), F.min("a").alias("a"), F.sum("weights").alias("weights"))
+    own = of_shingle.filter("n = 1").groupBy("a").agg(F.sum("weights").alias("own"))
+    return each.groupBy("a").agg(F.sum("weights").alias("size")).join(own, "a", "left").select(
+        "a", "size", (F.col("size") - F.coalesce("own", F.lit(0.0))).alias("common"))
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, bands: int = 16, rows: int = 5,
                           weighted: bool = False) -> DataFrame:
     """``(doc_id, group_id)`` for every document: the smallest id it is linked with through near-duplicates.
@@ -141,9 +160,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, bands: int =
 
     A bucket's texts are first compared with its hub only, the text that has most company in all its
     buckets, so a large group of copies costs one comparison for each text. Where that leaves a
-    bucket with texts of several groups, pairs across those groups are compared too, unless their
-    distances from the hub differ so much that the triangle inequality rules out a link. So no
-    candidate's link is lost.
+    bucket with texts outside the hub's group, those are compared with the texts of other groups too,
+    unless a bound rules out a link: their distances from the hub differ too much (the triangle
+    inequality), or too many of their shingles occur in no other text. So no candidate's link is lost.
 
     Texts without words are linked only if they are equal, a null one with empty ones. A row without
     an id has a null group.
@@ -166,11 +185,18 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, bands: int =
     groups = saved(connected_components(links), "groups").withColumnRenamed("id", "a")
     inside = inside.join(first, ["a", "b"], "left").join(groups, "a", "left").select(
         "band", "value", "a", F.coalesce("component", "a").alias("g"), F.coalesce("apart", F.lit(0.0)).alias("from_hub"))
-    several = inside.groupBy("band", "value").agg(F.min("g").alias("low"), F.max("g").alias("high")).filter("low != high")
-    rest = saved(inside.join(several.select("band", "value"), ["band", "value"]), "mixed-buckets")
-    other = rest.select("band", "value", F.col("a").alias("b"), F.col("g").alias("h"), F.col("from_hub").alias("other_from_hub"))
-    near = (F.col("g") > F.col("h")) & (F.abs(F.col("from_hub") - F.col("other_from_hub")) <= limit) & (F.least("from_hub", "other_from_hub") > 0)
-    across = saved(rest.join(other, ["band", "value"]).filter(near).select("a", "b").distinct(), "pairs-across")
+    several = inside.groupBy("band", "value").agg(
+        F.min_by("g", "from_hub").alias("main"), F.min("g").alias("low"), F.max("g").alias("high")).filter("low != high")
+    rest = saved(inside.join(several.select("band", "value", "main"), ["band", "value"]), "mixed-buckets")
+    sizes = saved(shared_sizes(rest.select("a").distinct(), named, weighted), "shared-sizes")
+    rest = saved(rest.join(sizes.filter(F.col("common") >= (1 - limit) * F.col("size")), "a"), "linkable")
+    strays = rest.filter("g != main").select("band", "value", *(F.col(c).alias(f"{c}_b") for c in ("a", "g", "from_hub", "size", "common")))
+    common = F.least("common", "common_b")
+    near = ((F.col("g") == F.col("main")) | (F.col("g") < F.col("g_b"))) & (F.col("g") != F.col("g_b")) \
+        & (F.abs(F.col("from_hub") - F.col("from_hub_b")) <= limit) \
+        & (common >= (1 - limit) * (F.col("size") + F.col("size_b") - common)) & (F.least("from_hub", "from_hub_b") > 0)
+    pairs = rest.join(strays, ["band", "value"]).filter(near).select(F.least("a", "a_b").alias("a"), F.greatest("a", "a_b").alias("b"))
+    across = saved(pairs.distinct(), "pairs-across")
     more = saved(compared(across, named, weighted).filter(F.col("apart") <= limit).select("a", "b"), "links-across")
     groups = connected_components(links.union(more))
 
