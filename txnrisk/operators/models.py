@@ -2,10 +2,11 @@
 
 Features are built as DataFrame columns (train-fitted frequency encodings,
 per-card history windows, sanitised numerics) and assembled into one vector.
-Boosted trees are MLlib's ``GBTClassifier``: it grows trees level by level, has
-no leaf-count cap or L1/L2 penalty, and stops early on validation log-loss (it
-keeps the best iteration). The training frame is checkpointed before fitting so
-a lost executor never recomputes the feature joins.
+Boosted trees are MLlib's ``GBTClassifier``: it grows trees level by level and has
+no leaf-count cap or L1/L2 penalty. Training ends when validation ROC-AUC has not
+improved for a number of rounds, and the trees up to the best round are kept. The
+training frame is checkpointed before fitting so a lost executor never recomputes
+the feature joins.
 """
 
 from __future__ import annotations
@@ -15,8 +16,11 @@ import os
 import re
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -27,21 +31,22 @@ from ..session import cut_lineage
 from ..sources.tables import CARD, DEVICE, ID, LABEL, TIME
 from .encoders import apply_mapping, fit_value_counts
 from .history import HISTORY_COUNT_WINDOWS, entity_history
+from .ranking import ranking_summary
 
 SCORE_CLIP = 1e-8
 
 
 @dataclass
 class GbtParams:
-    """Boosting settings. ``max_iter`` bounds the rounds; validation log-loss stops earlier."""
+    """Boosting settings. ``max_iter`` bounds the rounds; ``patience`` rounds without a better validation AUC end them earlier."""
 
     step_size: float = 0.03
     max_depth: int = 6
     subsampling_rate: float = 0.7
     feature_subset: str = "0.7"
     min_instances_per_node: int = 100
-    max_iter: int = 30
-    validation_tol: float = 1e-4
+    max_iter: int = 1000
+    patience: int = 50
     seed: int = 42
     max_bins: int = 64
 
@@ -102,43 +107,88 @@ def add_class_weight(df: DataFrame, train_filter, label: str = LABEL) -> tuple[D
     return df.withColumn("w", F.when(F.col(label) == 1, F.lit(pw)).otherwise(F.lit(1.0))), pw
 
 
-ROWS_PER_FIT_PARTITION = 200_000
+def fit_partitions(rows: DataFrame) -> DataFrame:
+    """``rows`` in at most as many partitions as the session has cores.
+
+    Tree learners run a job for each tree level with a task for each partition, so more would only
+    add overhead. The rows' number has no part in it: tree sampling is seeded by partition.
+    """
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def fit_partitions(rows: DataFrame, per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
-    """Fewer partitions for a small checkpointed training frame.
+def staged_auc(model: GBTClassificationModel, rows: DataFrame, label: str = LABEL) -> list[float]:
+    """ROC-AUC on ``rows`` after each boosting round, 0 where they lack a class.
 
-    Tree learners run several jobs per tree level, each with one task per
-    partition; a partition of about ``per_partition`` rows keeps large fits fully
-    parallel while a small fit is not dominated by task overhead.
+    Scores count to five decimals, so however many rows there are, a round has at most 100,001 of them.
     """
-    have = rows.rdd.getNumPartitions()
-    want = max(1, -(-rows.count() // per_partition))
-    return rows.coalesce(want) if want < have else rows
+    trees = [[float(v) for v in re.findall(r"Predict: (\S+)", tree)] for tree in model.toDebugString.split("\n  Tree ")[1:]]
+    steps = np.zeros((len(trees), max(map(len, trees))))  # what each leaf, from left to right, adds to the margin
+    for k, (weight, leaves) in enumerate(zip(model.treeWeights, trees)):
+        steps[k, :len(leaves)] = weight * np.array(leaves)
+
+    def scores(leaves: pd.Series) -> pd.Series:
+        margins = np.cumsum(steps[np.arange(len(steps)), np.stack(leaves).astype(int)], axis=1)
+        return pd.Series(list(np.round(1 / (1 + np.exp(-2 * margins)), 5)))
+
+    staged = model.transform(rows, {model.leafCol: "_leaves"}).select(
+        F.col(label).cast("int").alias("label"),
+        F.posexplode(F.pandas_udf(scores, "array<double>")(vector_to_array("_leaves"))).alias("round", "score"))
+    auc = {r["round"]: r["roc_auc"] or 0.0 for r in ranking_summary(staged, ["round"]).collect()}
+    return [auc.get(k, 0.0) for k in range(len(trees))]
+
+
+def best_round(auc: list[float], patience: int) -> tuple[int, bool]:
+    """The first round, from 1, that the next ``patience`` rounds do not beat, and whether there were that many."""
+    best = 0
+    for k, value in enumerate(auc):
+        if value > auc[best]:
+            best = k
+        elif k - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
+def first_trees(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The model as it was after ``rounds`` boosting rounds."""
+    sc = SparkContext.getOrCreate()
+    classes, trees = sc._jvm.org.apache.spark.ml, model._java_obj.trees()
+    kept = sc._gateway.new_array(classes.regression.DecisionTreeRegressionModel, rounds)
+    weights = sc._gateway.new_array(sc._gateway.jvm.double, rounds)
+    for k in range(rounds):
+        kept[k], weights[k] = trees[k], model.treeWeights[k]
+    return GBTClassificationModel(classes.classification.GBTClassificationModel(model.uid, kept, weights))
 
 
 def train_gbt(df: DataFrame, features: list[str], train_col: str, valid_col: str | None,
               params: GbtParams = GbtParams(), weight: str | None = "w", label: str = LABEL) -> PipelineModel:
-    """Fits assembler + GBT on rows where ``train_col`` is true; rows where ``valid_col`` is true
-    drive early stopping."""
+    """Fits assembler + GBT on rows where ``train_col`` is true.
+
+    With ``valid_col``, the rows where that is true decide how many rounds are kept. MLlib's own stop
+    rule ends training at the first weak round, so it is not used: the number of rounds doubles, with
+    the same seed and so the same first trees, until the best round is ``patience`` rounds behind.
+    """
     rows = df.where(F.col(train_col) | (F.col(valid_col) if valid_col else F.lit(False)))
-    cols = [label, *features] + ([weight] if weight else [])
-    if valid_col:
-        rows = rows.select(*cols, F.col(valid_col).alias("_is_valid"))
-    else:
-        rows = rows.select(*cols)
-    rows = fit_partitions(cut_lineage(rows.withColumn(label, F.col(label).cast("double"))))
+    rows = rows.select(F.col(label).cast("double").alias(label), *features, *([weight] if weight else []),
+                       F.col(train_col).alias("_is_train"))
+    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
+    rows = cut_lineage(assembler.transform(rows).drop(*features))
+    train, valid = fit_partitions(rows.where("_is_train")), rows.where("not _is_train")
     gbt = GBTClassifier(
         labelCol=label, featuresCol="features", stepSize=params.step_size, maxDepth=params.max_depth,
         subsamplingRate=params.subsampling_rate, featureSubsetStrategy=params.feature_subset,
-        minInstancesPerNode=params.min_instances_per_node, maxIter=params.max_iter, seed=params.seed,
-        maxBins=params.max_bins, validationTol=params.validation_tol)
+        minInstancesPerNode=params.min_instances_per_node, seed=params.seed, maxBins=params.max_bins)
     if weight:
         gbt = gbt.setWeightCol(weight)
-    if valid_col:
-        gbt = gbt.setValidationIndicatorCol("_is_valid")
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"), gbt])
-    return pipe.fit(rows)
+    rounds = min(2 * params.patience, params.max_iter) if valid_col else params.max_iter
+    model = gbt.setMaxIter(rounds).fit(train)
+    while valid_col:
+        best, ended = best_round(staged_auc(model, valid, label), params.patience)
+        if ended or rounds == params.max_iter:
+            model = first_trees(model, best)
+            break
+        rounds = min(2 * rounds, params.max_iter)
+        model = gbt.setMaxIter(rounds).fit(train)
+    return PipelineModel([assembler, model])
 
 
 def fraud_probability(model: PipelineModel, df: DataFrame, out: str = "score") -> DataFrame:
@@ -161,7 +211,7 @@ def split_counts(model: PipelineModel, features: list[str]) -> dict[str, int]:
 
 def gain_importance(model: PipelineModel, features: list[str]) -> dict[str, float]:
     imp = model.stages[-1].featureImportances.toArray().tolist()
-    return dict(zip(features, imp))
+    return dict(zip(features, imp + [0.0] * (len(features) - len(imp))))  # features after the last one used are left out
 
 
 def fit_logistic(df: DataFrame, features: list[str], weight: str, reg: float, max_iter: int = 200,

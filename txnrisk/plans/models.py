@@ -97,7 +97,7 @@ def _importance_by_splits(spark: SparkSession, train: DataFrame, cols: list[str]
     fcols = [c for c in feature_columns(feats) if c != ID]
     feats = feats.withColumn("_train", F.lit(True))
     params = GbtParams(step_size=0.05, max_depth=6, subsampling_rate=0.8, feature_subset="0.8",
-                       min_instances_per_node=1, max_iter=n_trees, validation_tol=0.0)
+                       min_instances_per_node=1, max_iter=n_trees)
     model = train_gbt(feats, fcols, "_train", None, params, weight=None)
     counts = split_counts(model, fcols)
     named = {c[:-len("_freq")] if c.endswith("_freq") else c: float(v) for c, v in counts.items()}
