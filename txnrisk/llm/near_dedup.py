@@ -189,12 +189,16 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, bands: int =
         F.min_by("g", "from_hub").alias("main"), F.min("g").alias("low"), F.max("g").alias("high")).filter("low != high")
     rest = saved(inside.join(several.select("band", "value", "main"), ["band", "value"]), "mixed-buckets")
     sizes = saved(shared_sizes(rest.select("a").distinct(), named, weighted), "shared-sizes")
-    rest = saved(rest.join(sizes.filter(F.col("common") >= (1 - limit) * F.col("size")), "a"), "linkable")
-    strays = rest.filter("g != main").select("band", "value", *(F.col(c).alias(f"{c}_b") for c in ("a", "g", "from_hub", "size", "common")))
+    linkable = sizes.filter(F.col("common") >= (1 - limit) * F.col("size")).join(classes.select(F.col("id").alias("a"), "bands"), "a")
+    rest = saved(rest.join(linkable, "a"), "linkable")
+    strays = rest.filter("g != main").select(
+        "band", "value", *(F.col(c).alias(f"{c}_b") for c in ("a", "g", "from_hub", "size", "common", "bands")))
+    first_shared = F.array_position(F.zip_with("bands", "bands_b", lambda x, y: x == y), True) - 1
     common = F.least("common", "common_b")
     near = ((F.col("g") == F.col("main")) | (F.col("g") < F.col("g_b"))) & (F.col("g") != F.col("g_b")) \
         & (F.abs(F.col("from_hub") - F.col("from_hub_b")) <= limit) \
-        & (common >= (1 - limit) * (F.col("size") + F.col("size_b") - common)) & (F.least("from_hub", "from_hub_b") > 0)
+        & (common >= (1 - limit) * (F.col("size") + F.col("size_b") - common)) & (F.least("from_hub", "from_hub_b") > 0) \
+        & (F.col("band") == first_shared)  # a pair that meets in several buckets counts in the first
     pairs = rest.join(strays, ["band", "value"]).filter(near).select(F.least("a", "a_b").alias("a"), F.greatest("a", "a_b").alias("b"))
     across = saved(pairs.distinct(), "pairs-across")
     more = saved(compared(across, named, weighted).filter(F.col("apart") <= limit).select("a", "b"), "links-across")
