@@ -109,7 +109,8 @@ def signed(docs: DataFrame, bands: int, rows: int, weighted: bool) -> DataFrame:
 def compared(pairs: DataFrame, docs: DataFrame, weighted: bool) -> DataFrame:
     """``(a, b)`` pairs of documents with ``apart``, the exact Jaccard distance of their shingles."""
     left = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    right = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).join(
+        pairs.select("b"), "b", "left_semi")  # few texts are a second one, so few meet the first ones' shuffle
 
     def compare():
         last: list = [None, None]  # many pairs in a row share their second text
