@@ -189,7 +189,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, bands: int =
     several = inside.groupBy("band", "value").agg(
         F.min_by("g", "from_hub").alias("main"), F.min("g").alias("low"), F.max("g").alias("high")).filter("low != high")
     rest = saved(inside.join(several.select("band", "value", "main"), ["band", "value"]), "mixed-buckets")
-    sizes = saved(shared_sizes(rest.select("a").distinct(), named, weighted), "shared-sizes")
+    unsettled = saved(rest.select("a").distinct(), "unsettled")  # its size then decides whether all texts are shuffled to meet it
+    sizes = saved(shared_sizes(unsettled, named, weighted), "shared-sizes")
     linkable = sizes.filter(F.col("common") >= (1 - limit) * F.col("size")).join(classes.select(F.col("id").alias("a"), "bands"), "a")
     rest = saved(rest.join(linkable, "a"), "linkable")
     strays = rest.filter("g != main").select(
