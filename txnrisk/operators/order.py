@@ -7,7 +7,7 @@
    of literals); a second that holds many edges is a hot second and is split
    further on the id;
 2. exact per-chunk counts (count distinct id, so delivered copies count once)
-   give each chunk its offset on the driver (one number per chunk);
+   give each chunk its offset (a small table, one row for each chunk);
 3. a ``row_number`` within each chunk plus its offset gives the position.
 
 The edges only affect balance; positions are exact.
@@ -106,18 +106,30 @@ def chronological_positions(df: DataFrame, time: str = TIME, key: str = ID) -> P
     for c in sorted(counts):
         offsets[c] = total
         total += counts[c]
-    offset_map = F.create_map(*[x for c in sorted(offsets) for x in (F.lit(c), F.lit(offsets[c]))]) \
-        if offsets else F.create_map()
+    offset_table = df.sparkSession.createDataFrame(list(offsets.items()), "_chunk int, _offset long")
     w = Window.partitionBy("_chunk").orderBy(time, key)
     pos = (
         chunked.dropDuplicates([key])
-        .withColumn("r", (F.row_number().over(w) - 1 + F.coalesce(offset_map[F.col("_chunk")], F.lit(0)))
-                    .cast("long"))
-        .select(key, time, "r")
+        .withColumn("_row", F.row_number().over(w) - 1)
+        .join(F.broadcast(offset_table), "_chunk")  # one row for each chunk of millions
+        .select(key, time, (F.col("_row") + F.col("_offset")).alias("r"))
     )
     return Positions(pos, total)
 
 
+def hash_sample(df: DataFrame, rows: int, seed: int, key: str = ID) -> DataFrame:
+    """The ``rows`` rows with the smallest seeded hashes of a distinct ``key``; all of them if there are no more.
+
+    Hashes are even, so the row count tells below which hash the sample lies. The cut-off leaves
+    room for twelve standard deviations, and only the rows below it are sorted.
+    """
+    h = F.xxhash64(F.lit(seed), F.col(key))
+    share = (rows + 12 * math.sqrt(rows) + 12) / max(df.count(), 1)
+    if share < 1:
+        df = df.where(h < F.lit(int((share - 0.5) * 2**64)))
+    return df.orderBy(h, key).limit(rows)
+
+
 FOUR_WAY = (("train", 0.7), ("validation", 0.85), ("calibration", 0.925))
 THREE_WAY = (("train", 0.7), ("validation", 0.85))
 

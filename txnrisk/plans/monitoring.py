@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import numeric_columns
 from ..operators.drift import PSI_LEVELS, psi_by_column, severity
-from ..operators.order import chronological_positions
+from ..operators.order import chronological_positions, hash_sample
 from ..operators.ranking import ranking_summary
 from ..sources.tables import (AMOUNT, DEFAULT_VERSION, ID, LABELLED, SCORES, TIME, UNLABELLED,
                               latest_scores, read_table, transactions)
@@ -173,7 +173,7 @@ def adversarial_validation(spark: SparkSession, data_dir: str, cap: int = 20_000
     cols = _shared_numeric(ref, cur, (ID, TIME))
 
     def side(df: DataFrame, label: int) -> DataFrame:
-        pick = df.orderBy(F.xxhash64(F.lit(seed), F.col(ID)), ID).limit(cap)
+        pick = hash_sample(df, cap, seed)
         clean = [F.when(F.col(c).isNull() | F.isnan(F.col(c).cast("double")) | (F.abs(F.col(c)) == math.inf),
                         0.0).otherwise(F.col(c).cast("double")).alias(c) for c in cols]
         return pick.select(F.lit(label).cast("double").alias("label"), *clean)

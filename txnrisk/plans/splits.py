@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.order import (FOUR_WAY, THREE_WAY, attach_split, chronological_positions, split_label,
+from ..operators.order import (FOUR_WAY, THREE_WAY, attach_split, chronological_positions, hash_sample, split_label,
                                split_positions, split_rank)
 from ..sources.tables import (ID, IDENTITY, LABEL, LABELLED, TIME, UNLABELLED, distinct_by_id, read_table,
                               transactions)
@@ -282,13 +282,11 @@ SELECT 'unlabelled' AS origin, * FROM txn_unscored"""
 def capped_sample(spark: SparkSession, data_dir: str, cap: int = 20_000, seed: int = 42) -> DataFrame:
     """Seeded uniform sample without replacement of at most ``cap`` distinct rows per period.
 
-    Rows are ranked by a seeded hash of the id, so the choice does not depend on
-    partitioning; the top-``cap`` runs as a bounded per-partition top-k.
+    Rows are ranked by a seeded hash of the id, so the choice does not depend on partitioning.
     """
     out = None
     for side, table in (("source", LABELLED), ("target", UNLABELLED)):
         ids = transactions(spark, data_dir, table).select(ID)
-        pick = ids.orderBy(F.xxhash64(F.lit(seed), F.col(ID)), ID).limit(cap)
-        pick = pick.select(F.lit(side).alias("side"), ID)
+        pick = hash_sample(ids, cap, seed).select(F.lit(side).alias("side"), ID)
         out = pick if out is None else out.unionByName(pick)
     return out
