@@ -112,6 +112,8 @@ class LeakIndex:
             item_id, item = self.items[k]
             slack = int(self.edit_share * len(item))
             doc = int(np.searchsorted(first, max(0, start + slack), "right")) - 1
+            if doc == len(words):  # the last text ends after fewer words of the item than may be missing
+                continue
             low, high = max(first[doc], start - slack), min(first[doc + 1] - 1, start + len(item) + slack)
             if high <= low or any(a < start + len(item) // 2 < b for a, b in covered.get((doc, k), ())):
                 continue
