@@ -130,11 +130,16 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame
     A null or empty text, or one without a letter, is ``und`` with score 0, as is every text if no language was learned.
     """
     docs = docs.drop("lang_pred", "score")
-    model = docs.sparkSession.sparkContext.broadcast(trees)
+    model = docs.sparkSession.sparkContext.broadcast(trees and vars(trees))  # plain values, which executors can read without this package
 
     def identify():
+        trees = None
+        if model.value is not None:
+            trees = ContextTrees.__new__(ContextTrees)
+            vars(trees).update(model.value)
+
         def step(batch):
-            own, trees = texts(batch), model.value
+            own = texts(batch)
             out = {name: batch.column(name) for name in batch.schema.names}
             if trees is None:
                 return out | {"lang_pred": ["und"] * len(own), "score": [0.0] * len(own)}

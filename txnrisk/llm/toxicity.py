@@ -187,10 +187,11 @@ def score_toxicity(docs: DataFrame, model: ToxicSpans) -> DataFrame:
     Every text is read whole. One that is null, empty or without words gets the score of a text in which no word looks toxic.
     """
     docs = docs.drop("toxicity", "toxic_spans")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))  # plain values, which executors can read without this package
 
     def tag():
-        model = shared.value
+        model = ToxicSpans()
+        vars(model).update(shared.value)
         scorer = model.scorer()
 
         def step(batch):
