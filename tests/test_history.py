@@ -86,6 +86,19 @@ def test_history_matches_brute_force(spark, hot_rows):
             assert r["devices"] == w[5]
 
 
+@pytest.mark.parametrize("hot_rows", [5_000, 20, 3])
+def test_counts_match_brute_force_in_chunks_shorter_than_the_window(spark, hot_rows):
+    rows = _rows(seed=3)
+    want = {w: _brute(rows, w) for w in (60, 3600, 12_000)}
+    got = entity_history(spark.createDataFrame(rows, SCHEMA), count_windows=(60, 3600, 12_000), stat_windows=(60,),
+                         stats=("max",), since_last="since", position="position", hot_rows=hot_rows).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        k = r["transaction_id"]
+        assert [r[f"cnt_{w}"] for w in want] == [want[w][k][0] for w in want]
+        assert (r["amt_max_60"], r["since"]) == (want[60][k][3], want[60][k][4])
+
+
 def test_appending_later_rows_leaves_earlier_features(spark):
     rows = _rows(seed=11)
     cut = 12_000

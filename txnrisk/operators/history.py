@@ -11,6 +11,12 @@ never changes an earlier value (no leakage).
 * a running count of distinct devices including the current row (null counts
   as a value), and the row's 0-based position within its entity.
 
+**Counts as running totals.** A row enters its windows at its own second and
+leaves window ``w`` at ``time + w + 1``. With one event for each, the running
+total of entries less leavings is the count, so a row costs the same however
+many rows its window holds. Amount statistics need the window's rows themselves;
+a count over one of their windows is taken from the same frame.
+
 **Frames that respect ties.** ``rangeBetween(-w, -1)`` on the time would lose
 earlier same-second rows. Each row gets ``k = time * M + s``, where ``s`` counts
 the earlier rows of the same second; the range frame ``[-(w*M + M/2), -1]`` on
@@ -19,10 +25,11 @@ the earlier rows of the same second; the range frame ``[-(w*M + M/2), -1]`` on
 
 **Hot entities.** A card that holds a large share of all rows would make one
 window partition huge. Entities above ``hot_rows`` rows are split into time
-chunks at least as long as the longest window; every chunk also receives the
-previous chunk's last ``w`` seconds as read-only *halo* rows, so sliding frames
-stay exact. Running totals (position, distinct devices, previous time) add the
-totals of earlier chunks, taken from a small per-(entity, chunk) table.
+chunks. Running totals (counts, position, distinct devices, previous time) add the
+totals of earlier chunks, taken from a small per-(entity, chunk) table, and allow
+chunks of any length. Amount statistics need chunks at least as long as their longest
+window; every chunk then also receives the previous chunk's last ``w`` seconds as
+read-only *halo* rows, so sliding frames stay exact.
 """
 
 from __future__ import annotations
@@ -37,10 +44,10 @@ DEFAULT_HOT_ROWS = 5_000
 
 
 def _hot_table(base: DataFrame, entity: str, time: str, hot_rows: int, min_len: int) -> DataFrame:
-    """(entity, _t0, _len) for entities with more than ``hot_rows`` rows.
+    """(entity, _t0, _t1, _len) for entities with more than ``hot_rows`` rows.
 
     The chunk length spreads the entity's time span over about ``rows / hot_rows``
-    chunks, but is never shorter than ``min_len`` (the longest window) or 1 s.
+    chunks, but is never shorter than ``min_len`` (the longest frame) or 1 s.
     At most ``rows_total / hot_rows`` entities qualify, which bounds the table.
     """
     stats = base.groupBy(entity).agg(F.count(F.lit(1)).alias("_n"), F.min(time).alias("_t0"),
@@ -49,7 +56,7 @@ def _hot_table(base: DataFrame, entity: str, time: str, hot_rows: int, min_len:
     span = (F.col("_t1") - F.col("_t0") + 1).cast("double")
     pieces = F.ceil(F.col("_n") / F.lit(hot_rows))
     length = F.greatest(F.ceil(span / pieces), F.lit(max(min_len, 1))).cast("long")
-    return hot.select(entity, F.col("_t0").cast("long").alias("_t0"), length.alias("_len"))
+    return hot.select(entity, "_t0", "_t1", length.alias("_len"))
 
 
 def entity_history(df: DataFrame, entity: str = CARD, time: str = TIME, key: str = ID,
@@ -68,14 +75,11 @@ def entity_history(df: DataFrame, entity: str = CARD, time: str = TIME, key: str
         ([device] if device and devices else [])
     base = df.select(*dict.fromkeys(cols)).withColumn(time, F.col(time).cast("long"))
     valid = base.where(F.col(entity).isNotNull())
-    w_max = max([*count_windows, *stat_windows, 0])
+    w_max = max([*stat_windows, 0])
+    totalled = [w for w in dict.fromkeys(count_windows) if w not in stat_windows]
 
-    # Chunk number per row: 0 except for hot entities. The hot table has at most
-    # rows/hot_rows entries; AQE broadcasts it when its measured size allows.
-    hot = _hot_table(valid, entity, time, hot_rows, w_max)
-    tagged = valid.join(hot, entity, "left")
-    chunk = F.coalesce(F.floor((F.col(time) - F.col("_t0")) / F.col("_len")), F.lit(0)).cast("long")
-    tagged = tagged.withColumn("_chunk", chunk)
+    # The hot table has at most rows/hot_rows entries; AQE broadcasts it when its measured size allows.
+    tagged = valid.join(_hot_table(valid, entity, time, hot_rows, w_max), entity, "left")
 
     if devices:
         firsts = (valid.groupBy(entity, device).agg(F.min(F.struct(time, key)).alias("_f"))
@@ -84,43 +88,59 @@ def entity_history(df: DataFrame, entity: str = CARD, time: str = TIME, key: str
     else:
         tagged = tagged.withColumn("_first_dev", F.lit(0))
 
-    # Totals of earlier chunks, per (entity, chunk): a table about the size of the entity count.
-    chunk_tot = tagged.groupBy(entity, "_chunk").agg(
-        F.count(F.lit(1)).alias("_c_rows"), F.sum("_first_dev").alias("_c_dev"), F.max(time).alias("_c_max"))
+    # One event for the row itself (_left is null) and one for each window that it leaves.
+    # The chunk number is 0 except for hot entities.
+    is_row = F.col("_left").isNull()
+    chunk = F.coalesce(F.floor((F.col(time) - F.col("_t0")) / F.col("_len")), F.lit(0)).cast("long")
+    own = (tagged.withColumn("_left", F.explode(F.array(F.lit(None).cast("long"), *map(F.lit, totalled))))
+           .withColumn(time, F.col(time) + F.coalesce(F.col("_left") + 1, F.lit(0)))
+           .where(is_row | F.col("_t1").isNull() | (F.col(time) <= F.col("_t1")))
+           .withColumns({"_chunk": chunk, "_own": is_row}))
+    change = {w: F.when(F.col("_own"), 1).when(F.col("_left") == w, -1).otherwise(0) for w in totalled}
+
+    # Totals of earlier chunks, per (hot entity, chunk).
+    chunk_tot = own.where(F.col("_t0").isNotNull()).groupBy(entity, "_chunk").agg(
+        F.count(F.when(is_row, 1)).alias("_c_rows"), F.sum(F.when(is_row, F.col("_first_dev"))).alias("_c_dev"),
+        F.max(F.when(is_row, F.col(time))).alias("_c_max"), *[F.sum(c).alias(f"_c_{w}") for w, c in change.items()])
     before = Window.partitionBy(entity).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunk_tot.select(
         entity, "_chunk",
         F.coalesce(F.sum("_c_rows").over(before), F.lit(0)).alias("_o_rows"),
         F.coalesce(F.sum("_c_dev").over(before), F.lit(0)).alias("_o_dev"),
-        F.max("_c_max").over(before).alias("_o_max"))
+        F.max("_c_max").over(before).alias("_o_max"),
+        *[F.sum(f"_c_{w}").over(before).alias(f"_o_{w}") for w in totalled])
 
-    own = tagged.withColumn("_own", F.lit(True))
     rows = own
     if w_max > 0:
         nxt_start = F.col("_t0") + (F.col("_chunk") + 1) * F.col("_len")
-        halo = (tagged.where(F.col("_t0").isNotNull() & (F.col(time) >= nxt_start - F.lit(w_max)))
+        halo = (own.where(is_row & F.col("_t0").isNotNull() & (F.col(time) >= nxt_start - F.lit(w_max)))
                 .withColumn("_chunk", F.col("_chunk") + 1).withColumn("_own", F.lit(False)))
         rows = own.unionByName(halo)
     rows = rows.join(offsets, [entity, "_chunk"], "left")
 
     part = [entity, "_chunk"]
-    by_row = Window.partitionBy(*part).orderBy(time, key)
+    by_row = Window.partitionBy(*part).orderBy(time, is_row, key)  # leavings come before the second's rows
     by_sec = Window.partitionBy(*part).orderBy(time)
     rows = rows.withColumn("_k", F.col(time) * TIE_SLOTS + (F.row_number().over(by_row) - F.rank().over(by_sec)))
     running = by_row.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     feats: list[Column] = []
     for w in count_windows:
-        frame = Window.partitionBy(*part).orderBy("_k").rangeBetween(-(w * TIE_SLOTS + TIE_SLOTS // 2), -1)
-        feats.append(F.count(F.lit(1)).over(frame).cast("long").alias(count_name.format(w=w)))
+        if w in change:
+            count = F.coalesce(f"_o_{w}", F.lit(0)) + F.sum(change[w]).over(running) - 1
+        else:
+            frame = Window.partitionBy(*part).orderBy("_k").rangeBetween(-(w * TIE_SLOTS + TIE_SLOTS // 2), -1)
+            count = F.count(F.when(is_row, 1)).over(frame)
+        feats.append(count.cast("long").alias(count_name.format(w=w)))
     agg = {"mean": F.avg, "std": F.stddev_pop, "max": F.max, "min": F.min}
     for w in stat_windows:
         frame = Window.partitionBy(*part).orderBy("_k").rangeBetween(-(w * TIE_SLOTS + TIE_SLOTS // 2), -1)
         for s in stats:
-            feats.append(F.coalesce(agg[s](F.col(amount)).over(frame).cast("double"), F.lit(0.0))
+            feats.append(F.coalesce(agg[s](F.when(is_row, F.col(amount))).over(frame).cast("double"), F.lit(0.0))
                          .alias(stat_name.format(stat=s, w=w)))
     if since_last:
-        prev = F.coalesce(F.lag(time).over(by_row), F.col("_o_max"))
+        earlier = by_row.rowsBetween(Window.unboundedPreceding, -1)
+        prev = F.coalesce(F.max(F.when(is_row, F.col(time))).over(earlier), F.col("_o_max"))
         feats.append(F.coalesce(F.col(time) - prev, F.lit(0)).cast("long").alias(since_last))
     if position:
         own_run = F.sum(F.col("_own").cast("long")).over(running)
