@@ -32,13 +32,13 @@ class LeakIndex:
     candidate for the items with which it agrees in all ``samples`` steps picked for one of the
     ``repeats`` walks.
 
-    A short item is one window; a longer one is covered by overlapping windows of ``window`` words, as
-    walks over a whole long item meet too many edits. Before the walks, a window is passed over
-    if it has too few word pairs that occur in any item: an edit spoils two at most, and some window
-    of an item has no more than its share of the allowed edits.
+    An item is covered by overlapping windows of at most ``window`` words, as walks over a whole long
+    item meet too many edits. Windows are short enough that, wherever an item's allowed edits lie, one
+    of its windows has no more than a window of full length may have. Before the walks, a window is
+    passed over if it has too few word pairs that occur in any item: an edit spoils two at most.
     """
 
-    def __init__(self, items: list[tuple[object, str]], edit_share: float, repeats: int = 8, samples: int = 4, window: int = 8):
+    def __init__(self, items: list[tuple[object, str]], edit_share: float, repeats: int = 32, samples: int = 4, window: int = 8):
         found = [(i, WORD.findall(lowered(t or ""))) for i, t in items]
         self.vocabulary: dict[str, int] = {}
         self.items = [(i, np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in ws], np.int32))
@@ -48,21 +48,24 @@ class LeakIndex:
         for _, ids in self.items:
             self.pairs[self._pair(ids)] = True
         self.tables = []
-        spans: dict[int, list[tuple[int, int]]] = {}
+        spans: dict[tuple[int, int], list[tuple[int, int]]] = {}
         for k, (_, ids) in enumerate(self.items):
-            span = min(len(ids), window)
-            spans.setdefault(span, []).extend((k, at) for at in {*range(0, len(ids) - span, max(1, span // 2)), len(ids) - span})
+            allowed, most = int(edit_share * len(ids)), int(edit_share * window)
+            span = min(len(ids) // (allowed // (most + 1) + 1), window)
+            last = len(ids) - span
+            spans.setdefault((span, min(allowed, most)), []).extend(
+                (k, at) for at in {*range(0, last, span), *range(0, last, max(1, span // 2)), last})
         random = np.random.default_rng(7)
-        for span, anchors in sorted(spans.items()):
+        for (span, most), anchors in sorted(spans.items()):
             stream = np.concatenate([self.items[k][1][at:at + span] for k, at in anchors])
             picked = np.zeros((2 * span, repeats), bool)
-            for k in range(repeats):
-                picked[random.choice(2 * span, min(samples, 2 * span), replace=False), k] = True
+            for k in range(repeats):  # steps from all parts of the walk, so that they seldom stand on one word
+                picked[((np.arange(samples) + random.random(samples)) * 2 * span / samples).astype(int), k] = True
             moves = random.integers(0, 1 << 32, (2 * span, repeats, 1), dtype=np.uint32) | np.uint32(1)
             walk = (span, picked, moves)
             codes = self._walk(stream, np.arange(len(anchors)) * span, *walk)
             order = np.argsort(codes, axis=1, kind="stable")
-            self.tables.append((span - 1 - 2 * int(edit_share * span), anchors, walk, np.take_along_axis(codes, order, 1), order))
+            self.tables.append((span - 1 - 2 * most, anchors, walk, np.take_along_axis(codes, order, 1), order))
 
     @staticmethod
     def _pair(ids: np.ndarray) -> np.ndarray:
@@ -80,7 +83,7 @@ class LeakIndex:
             if pick.any():
                 own = (codes[pick] + word[pick] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
                 codes[pick] = own ^ (own >> np.uint64(29))
-            at += ((word * move) >> np.uint32(31)).astype(np.int32) & inside
+            at += (((word + np.uint32(1)) * move) >> np.uint32(31)).astype(np.int32) & inside
         return codes
 
     def candidates(self, ids: np.ndarray) -> set[tuple[int, int]]:
