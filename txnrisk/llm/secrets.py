@@ -19,13 +19,17 @@ DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 ENCODINGS = [
     ("hex", r"[0-9a-f]+", DIGITS + LOWER[:6]),
     ("upper_hex", r"[0-9A-F]+", DIGITS + LOWER[:6].upper()),
+    ("upper", r"[A-Z]+", LOWER.upper()),
+    ("lower", r"[a-z]+", LOWER),
     ("base32", r"[A-Z2-7]+", LOWER.upper() + "234567"),
     ("base36", r"[0-9a-z]+", DIGITS + LOWER),
+    ("letters", r"[A-Za-z]+", LOWER.upper() + LOWER),
     ("base64", r"[A-Za-z0-9+/_-]+", LOWER.upper() + LOWER + DIGITS + "+/"),
 ]
 #: Chance that two letters of ordinary text are equal, and that two digits of ordinary numbers are.
 TEXT_REPEAT = 0.066
-#: Strings of these lengths and more are tested together; the false-discovery rate holds in each group.
+#: Strings of these lengths and more are tested together, those without a digit apart from the others, as most of them
+#: are ordinary words; the false-discovery rate holds in each group.
 LENGTHS = (20, 32, 64, 128)
 
 
@@ -92,21 +96,22 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01, least_random: float
 
     Spans are ``(start, kind, end)`` in code points of the whole text, the end exclusive; ``kind`` counts
     through ``FORMS``, random ones come after. A further candidate is a string of 20 or more characters
-    with a digit that some encoding allows and no usual form overlaps. Its symbols are tested for
+    that some encoding allows and no usual form overlaps. Its symbols are tested for
     an even use, for runs and for serial correlation. It is reported if none of these speaks
     against a random string, and if ordinary text would so rarely be as even that, among all
-    strings of about its length in the corpus, at most ``false_share`` of the reported ones should be false.
+    strings of its group in the corpus, at most ``false_share`` of the reported ones should be false.
 
     A null text counts as an empty one and has no spans.
     """
     text = F.coalesce("text", F.lit(""))
     base = F.concat(*[found_spans(F.col("text"), k, *form) for k, form in enumerate(FORMS.values())])
     free = lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
-    long = found_spans(F.col("text"), len(FORMS), r"[A-Za-z0-9+/_-]{20,}", lambda m: F.regexp_like(m, F.lit("[0-9]")))
+    long = found_spans(F.col("text"), len(FORMS), r"[A-Za-z0-9+/_-]{20,}", None)
     spans = docs.select("doc_id", text.alias("text")).select("doc_id", base.alias("base"), long.alias("long"))
     tested = F.transform(F.filter("long", free), lambda c: F.struct(
         c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end"),
-        sum((F.length(c["match"]) >= n).cast("int") for n in LENGTHS).alias("size"), battery(c["match"]).alias("p")))
+        (sum((F.length(c["match"]) >= n).cast("int") for n in LENGTHS)
+         + F.when(F.regexp_like(c["match"], F.lit("[0-9]")), 0).otherwise(len(LENGTHS))).alias("size"), battery(c["match"]).alias("p")))
     plain = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
     spans = saved(spans.select("doc_id", F.transform("base", plain).alias("base"), tested.alias("long")), "secret-candidates")
 
