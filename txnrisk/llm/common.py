@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -38,17 +40,21 @@ def arrow_map(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], dict
 
     Each task calls ``start`` once, for what it loads or remembers between slices.
     """
+    return arrow_flow(df, lambda slices: map(start(), slices), schema)
+
+
+def arrow_flow(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: StructType | str) -> DataFrame:
+    """``df`` mapped by a Python function that gets all slices of a task in turn and yields columns when it likes."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     target = to_arrow_schema(schema)
-    ship_by_value(arrow_map)
+    ship_by_value(arrow_flow)
 
-    def run(batches):
-        step = start()
-        for batch in batches:
-            for k in range(0, batch.num_rows, SLICE_ROWS):
-                yield pa.RecordBatch.from_pydict(step(batch.slice(k, SLICE_ROWS)), schema=target)
+    def flow(batches):
+        slices = (batch.slice(k, SLICE_ROWS) for batch in batches for k in range(0, batch.num_rows, SLICE_ROWS))
+        for columns in run(slices):
+            yield pa.RecordBatch.from_pydict(columns, schema=target)
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(flow, schema)
 
 
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
@@ -56,6 +62,26 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     return [t or "" for t in batch.column(column).to_pylist()]
 
 
+def split_words(texts: pa.Array, letters: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words of several texts; for every word in turn its place among them, and the text that it is in.
+
+    ``letters`` says what each ASCII byte becomes first; words then lie between white space. A null text has no words.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("").take(pa.array(np.arange(len(texts))))
+    _, offsets, data = texts.buffers()
+    if not data:
+        return [], np.zeros(0, np.int64), np.zeros(0, np.int64)
+    mapped = pa.Array.from_buffers(pa.large_string(), len(texts), [None, offsets, pa.py_buffer(data.to_pybytes().translate(letters))])
+    words = pc.ascii_split_whitespace(mapped)
+    owner = np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy())
+    coded = words.flatten().dictionary_encode()
+    distinct, place = coded.dictionary.cast(pa.large_binary()).to_pylist(), coded.indices.to_numpy().astype(np.int64)
+    if b"" in distinct:  # white space at a text's ends
+        full = place != distinct.index(b"")
+        place, owner = place[full], owner[full]
+    return distinct, place, owner
+
+
 def taken(batch: pa.RecordBatch, column: str, rows: list[int]) -> pa.Array:
     return batch.column(column).take(pa.array(rows, pa.int64()))
 
