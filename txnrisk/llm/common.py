@@ -62,17 +62,18 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     return [t or "" for t in batch.column(column).to_pylist()]
 
 
-def split_words(texts: pa.Array, letters: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+def split_words(texts: pa.Array, letters: bytes, alone: str = "") -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """The distinct words of several texts; for every word in turn its place among them, and the text that it is in.
 
-    ``letters`` says what each ASCII byte becomes first; words then lie between white space. A null text has no words.
+    ``letters`` says what each ASCII byte becomes first; words then lie between white space. The character
+    ``alone`` is always a word of its own. A null text has no words.
     """
     texts = texts.cast(pa.large_string()).fill_null("").take(pa.array(np.arange(len(texts))))
     _, offsets, data = texts.buffers()
     if not data:
         return [], np.zeros(0, np.int64), np.zeros(0, np.int64)
     mapped = pa.Array.from_buffers(pa.large_string(), len(texts), [None, offsets, pa.py_buffer(data.to_pybytes().translate(letters))])
-    words = pc.ascii_split_whitespace(mapped)
+    words = pc.ascii_split_whitespace(pc.replace_substring(mapped, alone, f" {alone} ") if alone else mapped)
     owner = np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy())
     coded = words.flatten().dictionary_encode()
     distinct, place = coded.dictionary.cast(pa.large_binary()).to_pylist(), coded.indices.to_numpy().astype(np.int64)
