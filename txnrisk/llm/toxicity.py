@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import WORD, arrow_map, bounded_sample, crc_mod, lowered, read_table, texts
+from txnrisk.llm.common import WORD, arrow_map, bounded_sample, crc_mod, lowered, read_table, saved, texts
 
 #: Features of words are hashed to so many weights.
 WEIGHTS = 1 << 18
@@ -164,11 +164,13 @@ class ToxicSpans:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, toxic_texts: int = 600, clean_texts: int = 1800) -> ToxicSpans:
     """The field, learned from about so many whole texts of either label; without any it finds nothing toxic.
 
-    A text counts once, whatever its copies; null labels and texts are left out.
+    A text counts once, whatever its copies; null labels and texts are left out. The documents are chosen by
+    their ids alone, so only the texts of those few are fetched.
     """
-    known = docs.select("doc_id", "text").filter("text is not null").join(
+    known = docs.filter("text is not null").select("doc_id").join(
         labels.select("doc_id", "toxic").filter("toxic in (0, 1)").distinct(), "doc_id")
-    some = bounded_sample(known, "toxic", "doc_id", max(toxic_texts, clean_texts))
+    chosen = saved(bounded_sample(saved(known, "labelled"), "toxic", "doc_id", max(toxic_texts, clean_texts)).distinct(), "chosen")
+    some = saved(docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id"), "examples")
     some = bounded_sample(some.filter("toxic = 1"), "toxic", "text", toxic_texts).union(
         bounded_sample(some.filter("toxic = 0"), "toxic", "text", clean_texts))
     rows = some.select("text", "toxic").distinct().collect()
