@@ -3,24 +3,23 @@
 from __future__ import annotations
 
 import os
-import re
 import string
 import struct
 import unicodedata
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import arrow_map, read_table, saved, texts
+from txnrisk.llm.common import arrow_map, read_table, saved
 
 #: Words whose token ids a task remembers, and the longest such word; bounds the task's memory.
-REMEMBERED_WORDS, REMEMBERED_CHARS = 200_000, 80
+REMEMBERED_WORDS, REMEMBERED_CHARS = 400_000, 80
 #: Byte-level vocabularies write unprintable bytes as the characters from 256 on, in turn.
 BYTE_CHARS = {b: 256 + k for k, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
-#: Characters of a text that are split into words at once.
-CHUNK = re.compile(r".{1,1000000}(?![^ \n])|[^ \n]+", re.DOTALL)
 
 
 class WordIds:
@@ -33,34 +32,42 @@ class WordIds:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.parts, self.others = Tokenizer.from_file(path), {}, {}
         self.model = self.tokenizer.model
 
-    def __call__(self, text: str) -> bytes:
-        return b"".join(self._part(m.group()) for m in CHUNK.finditer(text)) if len(text) > 1_000_000 else self._part(text)
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, a null one being empty. Each distinct word is looked up once for all the texts."""
+        words = pc.split_pattern(pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        for known in (self.parts, self.others):
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
+        ids = [self._word(w) for w in coded.dictionary.to_pylist()]
+        joined = pa.array(ids, pa.large_binary()).take(coded.indices)
+        ends = np.frombuffer(joined.buffers()[1], np.int64)[np.cumsum([0, *pc.list_value_length(words).to_pylist()])].tolist()
+        data = joined.buffers()[2].to_pybytes() if ends[-1] else b""
+        return [data[a:b] for a, b in zip(ends, ends[1:])]
 
     def _word(self, word: str) -> bytes:
         """A word's ids. Letters, and the marks after them, need none of the tokenizer's own splitting and cleaning."""
         head = word.rstrip(string.punctuation)
-        if (head.isalpha() or not head) and "\u03a3" not in head and unicodedata.is_normalized("NFC", head):
-            parts = (head.lower().encode().decode("latin-1").translate(BYTE_CHARS), word[len(head):])
-            ids = [t.id for part in parts if part for t in self.model.tokenize(part)]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _part(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        missing = [w for w in set(words) if w not in known]
-        for w in missing:
-            known[w] = self._word(w)
-        out = b"".join(map(known.__getitem__, words))
-        for w in missing:
-            if len(w) > REMEMBERED_CHARS:
-                del known[w]
+        low = head.lower()  # may add marks, which then are no letters
+        if (low.isalpha() or not head) and (head.isascii() or "\u03a3" not in head and unicodedata.is_normalized("NFC", head)):
+            return self._part(low) + self._part(word[len(head):])
+        return self.others.get(word) or self._remember(self.others, word, self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def _part(self, part: str) -> bytes:
+        """The ids of lower-case letters alone or of marks alone."""
+        known = self.parts.get(part)
+        if known is None:
+            printed = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_CHARS)
+            known = self._remember(self.parts, part, [t.id for t in self.model.tokenize(printed)] if part else [])
+        return known
+
+    def _remember(self, known: dict[str, bytes], text: str, ids: list[int]) -> bytes:
+        out = struct.pack(f"<{len(ids)}I", *ids)
+        if len(text) <= REMEMBERED_CHARS:
+            known[text] = out
         return out
 
 
@@ -75,8 +82,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, keep_ids
 
         def step(batch):
             rows = []
-            for i, text in zip(batch.column("doc_id").to_pylist(), texts(batch)):
-                ids = encode(text) + b"\0\0\0\0"
+            for i, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
+                ids += b"\0\0\0\0"
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((i, k, at // 4, len(part) // 4, zlib.crc32(part), part))
