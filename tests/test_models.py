@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
-from txnrisk.operators.models import GbtParams, best_round, first_trees, fraud_probability, load_bundle, save_bundle
-from txnrisk.operators.models import FeatureSpec, gain_importance, staged_auc, train_gbt
+from txnrisk.operators import models
+from txnrisk.operators.models import FeatureSpec, GbtParams, best_round, fraud_probability, gain_importance, load_bundle, save_bundle, train_gbt
 from txnrisk.operators.ranking import ranking_summary
 
 
@@ -28,23 +29,44 @@ def labelled(spark):
     return df.selectExpr("*", "not t as v")
 
 
-def test_kept_trees_score_best_on_validation(spark, labelled, tmp_path):
-    params = GbtParams(step_size=0.3, max_depth=3, min_instances_per_node=20, max_iter=40, patience=6)
-    model = train_gbt(labelled, ["a", "b", "unused"], "t", "v", params, weight=None)
-    valid = labelled.where("v")
-    auc = staged_auc(model.stages[-1], model.stages[0].transform(valid))
-    assert len(auc) > 1 and max(auc) == auc[-1] > 0.85
+PARAMS = GbtParams(step_size=0.3, max_depth=3, min_instances_per_node=20, max_iter=40, patience=6)
 
-    def exact(m):
-        scores = fraud_probability(m, valid).selectExpr("is_fraud as label", "score")
-        return ranking_summary(scores, []).first()["roc_auc"]
 
-    assert exact(model) == pytest.approx(auc[-1], abs=1e-4)
-    shorter = model.copy()
-    shorter.stages = [model.stages[0], first_trees(model.stages[-1], 1)]
-    assert exact(shorter) == pytest.approx(auc[0], abs=1e-4)
-    assert list(gain_importance(shorter, ["a", "b", "unused"])) == ["a", "b", "unused"]
+def auc(model, rows):
+    return ranking_summary(fraud_probability(model, rows).selectExpr("is_fraud as label", "score"), []).first()["roc_auc"]
+
+
+def test_kept_trees_score_best_on_validation(spark, labelled, tmp_path, monkeypatch):
+    seen = []
+    watched = models.best_round
+    monkeypatch.setattr(models, "best_round", lambda values, patience: seen.append(values[:]) or watched(values, patience))
+    model = train_gbt(labelled, ["a", "b", "unused"], "t", "v", PARAMS, weight=None)
+    valid, staged = labelled.where("v"), seen[-1]
+    kept = model.stages[-1].getNumTrees
+    assert len(staged) <= 40 and kept == staged.index(max(staged)) + 1 > 1
+    assert auc(model, valid) == pytest.approx(max(staged), abs=1e-4) and max(staged) > 0.85
+    assert [len(s) for s in seen] == [10 * (k + 1) for k in range(len(seen))]  # each round was fitted once
+    assert list(gain_importance(model, ["a", "b", "unused"])) == ["a", "b", "unused"]
 
     path = f"file://{tmp_path}/bundle"
     save_bundle(path, model, FeatureSpec([], spark.createDataFrame([("x",)], "c string"), False, ["a", "b", "unused"]), {})
-    assert exact(load_bundle(spark, path)[0]) == exact(model)
+    assert auc(load_bundle(spark, path)[0], valid) == auc(model, valid)
+
+
+def test_margins_carry_over_between_steps(labelled, monkeypatch):
+    """Storing the margins after every second round gives the trees that storing them once gives."""
+    params = GbtParams(step_size=0.3, max_depth=2, min_instances_per_node=20, max_iter=6)
+    monkeypatch.setattr(models, "ROUNDS_PER_STEP", 6)
+    at_once = train_gbt(labelled, ["a", "b"], "t", None, params, weight=None).stages[-1].toDebugString
+    monkeypatch.setattr(models, "ROUNDS_PER_STEP", 2)
+    assert rounded(train_gbt(labelled, ["a", "b"], "t", None, params, weight=None).stages[-1].toDebugString) == rounded(at_once)
+
+
+def rounded(trees):
+    return re.sub(r"-?\d+\.\d+(E-?\d+)?", lambda m: f"{float(m.group()):.9f}", trees)
+
+
+def test_model_does_not_depend_on_partitions(labelled, monkeypatch):
+    params = GbtParams(max_depth=3, min_instances_per_node=20, max_iter=4)
+    few, many = (train_gbt(labelled.repartition(n, "a"), ["a", "b", "unused"], "t", None, params, weight=None) for n in (2, 13))
+    assert rounded(few.stages[-1].toDebugString) == rounded(many.stages[-1].toDebugString)

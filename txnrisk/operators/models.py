@@ -2,28 +2,31 @@
 
 Features are built as DataFrame columns (train-fitted frequency encodings,
 per-card history windows, sanitised numerics) and assembled into one vector.
-Boosted trees are MLlib's ``GBTClassifier``: it grows trees level by level and has
-no leaf-count cap or L1/L2 penalty. Training ends when validation ROC-AUC has not
-improved for a number of rounds, and the trees up to the best round are kept. The
-training frame is checkpointed before fitting so a lost executor never recomputes
-the feature joins.
+Boosted trees are MLlib regression trees, fitted one after the other to what the trees
+before leave open. MLlib grows them level by level and has no leaf-count cap or L1/L2
+penalty. Each row's margin is stored every few rounds, so no tree is fitted twice and a
+lost executor costs a few rounds at most. Training ends when validation ROC-AUC has not
+improved for a number of rounds, and the trees up to the best round are kept. Rows are
+dealt and sampled by a hash of their id, so a model does not depend on the cluster.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import os
 import re
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import Bucketizer, ElementwiseProduct, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import NUMERIC, sanitize
@@ -31,19 +34,25 @@ from ..session import cut_lineage
 from ..sources.tables import CARD, DEVICE, ID, LABEL, TIME
 from .encoders import apply_mapping, fit_value_counts
 from .history import HISTORY_COUNT_WINDOWS, entity_history
-from .ranking import ranking_summary
 
 SCORE_CLIP = 1e-8
+#: Start of the names of binned features.
+BINNED = "_bin_"
+#: Boosting rounds after which the rows' margins are stored and validation is looked at.
+ROUNDS_PER_STEP = 10
 
 
 @dataclass
 class GbtParams:
-    """Boosting settings. ``max_iter`` bounds the rounds; ``patience`` rounds without a better validation AUC end them earlier."""
+    """Boosting settings. ``max_iter`` bounds the rounds; ``patience`` rounds without a better validation AUC end them earlier.
+
+    Each tree sees a share of the rows (``subsampling_rate``) and of the features (``feature_fraction``).
+    """
 
     step_size: float = 0.03
     max_depth: int = 6
     subsampling_rate: float = 0.7
-    feature_subset: str = "0.7"
+    feature_fraction: float = 0.7
     min_instances_per_node: int = 100
     max_iter: int = 1000
     patience: int = 50
@@ -107,34 +116,54 @@ def add_class_weight(df: DataFrame, train_filter, label: str = LABEL) -> tuple[D
     return df.withColumn("w", F.when(F.col(label) == 1, F.lit(pw)).otherwise(F.lit(1.0))), pw
 
 
-def fit_partitions(rows: DataFrame) -> DataFrame:
-    """``rows`` in at most as many partitions as the session has cores.
+def fit_rows(rows: DataFrame, *by: str) -> DataFrame:
+    """``rows`` stored for repeated reading, dealt by a hash of ``by`` (all columns if none is given).
 
-    Tree learners run a job for each tree level with a task for each partition, so more would only
-    add overhead. The rows' number has no part in it: tree sampling is seeded by partition.
+    How many partitions there are depends on the number of rows alone, so a fit is the same on any cluster.
+    Small tables get few partitions, as trees run a job for each level; large ones have at most 500,000 rows in each.
     """
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    n = rows.count()
+    parts = max(4, min(math.ceil(n / 20_000), max(64, math.ceil(n / 500_000))))
+    place = F.xxhash64(*(by or rows.columns))
+    return cut_lineage(rows.repartition(parts, place).sortWithinPartitions(place))
+
 
+def ensemble(trees: list[DecisionTreeRegressionModel], weights: list[float]) -> GBTClassificationModel:
+    """A classifier whose margin is the weighted sum of ``trees``."""
+    sc = SparkContext.getOrCreate()
+    classes = sc._jvm.org.apache.spark.ml
+    own = sc._gateway.new_array(classes.regression.DecisionTreeRegressionModel, len(trees))
+    shares = sc._gateway.new_array(sc._gateway.jvm.double, len(trees))
+    for k, (tree, weight) in enumerate(zip(trees, weights)):
+        own[k], shares[k] = tree._java_obj, weight
+    return GBTClassificationModel(classes.classification.GBTClassificationModel(f"boosted-{len(trees)}", own, shares))
 
-def staged_auc(model: GBTClassificationModel, rows: DataFrame, label: str = LABEL) -> list[float]:
-    """ROC-AUC on ``rows`` after each boosting round, 0 where they lack a class.
 
-    Scores count to five decimals, so however many rows there are, a round has at most 100,001 of them.
-    """
-    trees = [[float(v) for v in re.findall(r"Predict: (\S+)", tree)] for tree in model.toDebugString.split("\n  Tree ")[1:]]
-    steps = np.zeros((len(trees), max(map(len, trees))))  # what each leaf, from left to right, adds to the margin
-    for k, (weight, leaves) in enumerate(zip(model.treeWeights, trees)):
-        steps[k, :len(leaves)] = weight * np.array(leaves)
+def add_margin(rows: DataFrame, trees: list[DecisionTreeRegressionModel], weights: list[float]) -> DataFrame:
+    """``rows`` with what ``trees`` add to their ``margin``."""
+    if not trees:
+        return rows
+    scored = ensemble(trees, weights).setPredictionCol("").setProbabilityCol("").setRawPredictionCol("_raw").transform(rows)
+    return scored.withColumn("margin", F.col("margin") + F.element_at(vector_to_array("_raw"), 2)).drop("_raw")
 
-    def scores(leaves: pd.Series) -> pd.Series:
-        margins = np.cumsum(steps[np.arange(len(steps)), np.stack(leaves).astype(int)], axis=1)
-        return pd.Series(list(np.round(1 / (1 + np.exp(-2 * margins)), 5)))
 
-    staged = model.transform(rows, {model.leafCol: "_leaves"}).select(
-        F.col(label).cast("int").alias("label"),
-        F.posexplode(F.pandas_udf(scores, "array<double>")(vector_to_array("_leaves"))).alias("round", "score"))
-    auc = {r["round"]: r["roc_auc"] or 0.0 for r in ranking_summary(staged, ["round"]).collect()}
-    return [auc.get(k, 0.0) for k in range(len(trees))]
+def staged_auc(rows: DataFrame, trees: list[DecisionTreeRegressionModel], weights: list[float], label: str = LABEL) -> list[float]:
+    """ROC-AUC on ``rows`` after each of ``trees``, 0 where they lack a class.
+
+    Scores count to five decimals, so however many rows there are, a round has at most 100,001 of them.
+    """
+    margin, scores = F.col("margin"), []
+    for k, (tree, weight) in enumerate(zip(trees, weights)):
+        rows = tree.setPredictionCol(f"_tree{k}").transform(rows)
+        margin = margin + weight * F.col(f"_tree{k}")
+        scores.append(F.round(1 / (1 + F.exp(-2 * margin)), 5))
+    counts = rows.select(label, F.posexplode(F.array(*scores)).alias("round", "score")).groupBy("round", "score").agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
+    above = F.sum("pos").over(Window.partitionBy("round").orderBy(F.desc("score"))) - F.col("pos") / 2
+    auc = counts.withColumn("_won", F.col("neg") * above).groupBy("round").agg(
+        (F.sum("_won") / F.nullif(F.sum("pos").cast("double") * F.sum("neg"), F.lit(0.0))).alias("auc"))
+    found = {r["round"]: r["auc"] or 0.0 for r in auc.collect()}
+    return [found.get(k, 0.0) for k in range(len(trees))]
 
 
 def best_round(auc: list[float], patience: int) -> tuple[int, bool]:
@@ -148,47 +177,54 @@ def best_round(auc: list[float], patience: int) -> tuple[int, bool]:
     return best + 1, False
 
 
-def first_trees(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
-    """The model as it was after ``rounds`` boosting rounds."""
-    sc = SparkContext.getOrCreate()
-    classes, trees = sc._jvm.org.apache.spark.ml, model._java_obj.trees()
-    kept = sc._gateway.new_array(classes.regression.DecisionTreeRegressionModel, rounds)
-    weights = sc._gateway.new_array(sc._gateway.jvm.double, rounds)
-    for k in range(rounds):
-        kept[k], weights[k] = trees[k], model.treeWeights[k]
-    return GBTClassificationModel(classes.classification.GBTClassificationModel(model.uid, kept, weights))
+def fit_bins(rows: DataFrame, features: list[str], bins: int) -> Bucketizer:
+    """Cuts every feature into about ``bins`` equal shares once, so that no tree has to look for them again."""
+    edges = rows.select(*[F.col(c).cast("double") for c in features]).approxQuantile(features, [k / (bins - 1) for k in range(bins - 1)], 0.004)
+    splits = [[-math.inf, *sorted({v for v in own if math.isfinite(v)} or {0.0}), math.inf] for own in edges]
+    return Bucketizer(splitsArray=splits, inputCols=features, outputCols=[BINNED + c for c in features], handleInvalid="keep")
+
+
+def open_part(label: str) -> Column:
+    """What a tree is fitted to: the falling gradient of the logistic loss at a row's margin."""
+    sign = 2 * F.col(label) - 1
+    return 4 * sign / (1 + F.exp(2 * sign * F.col("margin")))
 
 
 def train_gbt(df: DataFrame, features: list[str], train_col: str, valid_col: str | None,
-              params: GbtParams = GbtParams(), weight: str | None = "w", label: str = LABEL) -> PipelineModel:
-    """Fits assembler + GBT on rows where ``train_col`` is true.
+              params: GbtParams = GbtParams(), weight: str | None = "w", label: str = LABEL, key: str = ID) -> PipelineModel:
+    """Fits bins, assembler and boosted trees on rows where ``train_col`` is true.
 
-    With ``valid_col``, the rows where that is true decide how many rounds are kept. MLlib's own stop
-    rule ends training at the first weak round, so it is not used: the number of rounds doubles, with
-    the same seed and so the same first trees, until the best round is ``patience`` rounds behind.
+    With ``valid_col``, the rows where that is true decide how many rounds are kept.
     """
-    rows = df.where(F.col(train_col) | (F.col(valid_col) if valid_col else F.lit(False)))
-    rows = rows.select(F.col(label).cast("double").alias(label), *features, *([weight] if weight else []),
-                       F.col(train_col).alias("_is_train"))
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    rows = cut_lineage(assembler.transform(rows).drop(*features))
-    train, valid = fit_partitions(rows.where("_is_train")), rows.where("not _is_train")
-    gbt = GBTClassifier(
-        labelCol=label, featuresCol="features", stepSize=params.step_size, maxDepth=params.max_depth,
-        subsamplingRate=params.subsampling_rate, featureSubsetStrategy=params.feature_subset,
-        minInstancesPerNode=params.min_instances_per_node, seed=params.seed, maxBins=params.max_bins)
-    if weight:
-        gbt = gbt.setWeightCol(weight)
-    rounds = min(2 * params.patience, params.max_iter) if valid_col else params.max_iter
-    model = gbt.setMaxIter(rounds).fit(train)
-    while valid_col:
-        best, ended = best_round(staged_auc(model, valid, label), params.patience)
-        if ended or rounds == params.max_iter:
-            model = first_trees(model, best)
-            break
-        rounds = min(2 * rounds, params.max_iter)
-        model = gbt.setMaxIter(rounds).fit(train)
-    return PipelineModel([assembler, model])
+    own = [F.col(label).cast("double").alias(label), F.lit(0.0).alias("margin"), *([weight] if weight else [])]
+    rows = {c: fit_rows(df.where(F.col(c)).select(key, *own, *features), key) for c in (train_col, valid_col) if c}
+    bins = fit_bins(rows[train_col], features, params.max_bins)
+    assembler = VectorAssembler(inputCols=bins.getOutputCols(), outputCol="features")
+    train, valid = (cut_lineage(assembler.transform(bins.transform(rows[c])).drop(*features, *bins.getOutputCols())) if c else None
+                    for c in (train_col, valid_col))
+    trees, weights, auc, kept = [], [], [], params.max_iter
+    for start in range(0, params.max_iter, ROUNDS_PER_STEP):
+        for k in range(start, min(start + ROUNDS_PER_STEP, params.max_iter)):
+            chosen = np.random.default_rng([params.seed, k]).permutation(len(features)) < math.ceil(params.feature_fraction * len(features))
+            # The round is a string, as Spark would compile new code for each number.
+            share = F.pmod(F.xxhash64(F.lit(f"{params.seed}, round {k}"), F.col(key)), F.lit(1_000_000))
+            now = add_margin(train.where(share < round(params.subsampling_rate * 1_000_000)), trees[start:], weights[start:])
+            # A feature that is 0 everywhere is never split on.
+            now = ElementwiseProduct(scalingVec=Vectors.dense(chosen.astype(float)), inputCol="features", outputCol="_chosen").transform(
+                now.withColumn("_open", open_part(label) if k else 2 * F.col(label) - 1))
+            tree = DecisionTreeRegressor(labelCol="_open", featuresCol="_chosen", maxDepth=params.max_depth, maxBins=params.max_bins,
+                                         minInstancesPerNode=params.min_instances_per_node, seed=params.seed + k)
+            trees.append((tree.setWeightCol(weight) if weight else tree).fit(now).setFeaturesCol("features"))
+            weights.append(params.step_size if k else 1.0)
+        if valid_col:
+            auc += staged_auc(valid, trees[start:], weights[start:], label)
+            kept, ended = best_round(auc, params.patience)
+            if ended:
+                break
+            valid = cut_lineage(add_margin(valid, trees[start:], weights[start:]))
+        if len(trees) < params.max_iter:
+            train = cut_lineage(add_margin(train, trees[start:], weights[start:]))
+    return PipelineModel([bins, assembler, ensemble(trees[:kept], weights[:kept])])
 
 
 def fraud_probability(model: PipelineModel, df: DataFrame, out: str = "score") -> DataFrame:
@@ -196,7 +232,8 @@ def fraud_probability(model: PipelineModel, df: DataFrame, out: str = "score") -
     scored = model.transform(df)
     p = F.element_at(vector_to_array("probability"), 2)
     p = F.least(F.greatest(p, F.lit(SCORE_CLIP)), F.lit(1 - SCORE_CLIP))
-    return scored.withColumn(out, p).drop("features", "rawPrediction", "probability", "prediction")
+    return scored.withColumn(out, p).drop("features", "rawPrediction", "probability", "prediction",
+                                          *[c for c in scored.columns if c.startswith(BINNED)])
 
 
 def split_counts(model: PipelineModel, features: list[str]) -> dict[str, int]:
@@ -219,7 +256,7 @@ def fit_logistic(df: DataFrame, features: list[str], weight: str, reg: float, ma
     pipe = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"),
                             LogisticRegression(labelCol=label, weightCol=weight, regParam=reg, elasticNetParam=0.0,
                                                maxIter=max_iter, standardization=False, tol=1e-9)])
-    return pipe.fit(fit_partitions(cut_lineage(df.withColumn(label, F.col(label).cast("double")))))
+    return pipe.fit(fit_rows(df.withColumn(label, F.col(label).cast("double"))))
 
 
 def fit_forest(df: DataFrame, features: list[str], weight: str, num_trees: int = 100, max_depth: int = 15,
@@ -228,7 +265,7 @@ def fit_forest(df: DataFrame, features: list[str], weight: str, num_trees: int =
                             RandomForestClassifier(labelCol=label, weightCol=weight, numTrees=num_trees,
                                                    maxDepth=max_depth, minInstancesPerNode=min_leaf, seed=seed,
                                                    featureSubsetStrategy="sqrt")])
-    return pipe.fit(fit_partitions(cut_lineage(df.withColumn(label, F.col(label).cast("double")))))
+    return pipe.fit(fit_rows(df.withColumn(label, F.col(label).cast("double"))))
 
 
 # ---------------------------------------------------------------- persistence

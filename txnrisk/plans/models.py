@@ -96,7 +96,7 @@ def _importance_by_splits(spark: SparkSession, train: DataFrame, cols: list[str]
     feats = build_features(train.select(ID, *cols, LABEL), spec)
     fcols = [c for c in feature_columns(feats) if c != ID]
     feats = feats.withColumn("_train", F.lit(True))
-    params = GbtParams(step_size=0.05, max_depth=6, subsampling_rate=0.8, feature_subset="0.8",
+    params = GbtParams(step_size=0.05, max_depth=6, subsampling_rate=0.8, feature_fraction=0.8,
                        min_instances_per_node=1, max_iter=n_trees)
     model = train_gbt(feats, fcols, "_train", None, params, weight=None)
     counts = split_counts(model, fcols)
@@ -327,8 +327,8 @@ def rolling_backtest(spark: SparkSession, data_dir: str, folds: int = 3) -> Data
         raise ValueError("the backtest needs at least 100 transactions")
     v = int(math.floor(0.1 * n))
     df = cut_lineage(txn.join(p, ID))
-    params = GbtParams(step_size=0.05, max_depth=6, min_instances_per_node=200, subsampling_rate=1.0,
-                       feature_subset="all")
+    params = GbtParams(step_size=0.05, max_depth=6, min_instances_per_node=200, subsampling_rate=0.8,
+                       feature_fraction=0.75, max_iter=500, patience=25)
     results = []
     for i in range(folds):
         cut = int(math.floor((0.5 + 0.1 * i) * n))
