@@ -42,6 +42,7 @@ CASES = {
     "interaction_encode": (en.interaction_encode, en.INTERACTION_ENCODE_SQL),
     "deviation_features": (en.deviation_features, en.DEVIATION_FEATURES_SQL),
     "card_profile": (pr.card_profile, pr.CARD_PROFILE_SQL),
+    "point_in_time_profiles": (pr.point_in_time_profiles, pr.POINT_IN_TIME_PROFILES_SQL),
     "profile_store_build": (pr.profile_store_build, pr.PROFILE_STORE_BUILD_SQL),
     "rules_evaluate": (ru.rules_evaluate, ru.RULES_EVALUATE_SQL),
     "cascade_cost": (ru.cascade_cost, ru.CASCADE_COST_SQL),

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sources.tables import AMOUNT, CARD, DEVICE, LABEL, TIME
+from ..sources.tables import AMOUNT, CARD, DEVICE, ID, LABEL, TIME, is_missing
+from .prefix import value_chunks
 
 KINDS = ("card", "device", "address")
 
@@ -42,6 +43,57 @@ def address_profile(df: DataFrame, addr: str = "addr1") -> DataFrame:
         F.avg(F.coalesce(F.col(LABEL), F.lit(0)).cast("double")).alias("fraud_rate"))
 
 
+def entity_events(df: DataFrame) -> DataFrame:
+    """One row for each transaction and entity it has: ``kind, entity`` (as text), time, id, label and amount.
+
+    Missing entities are left out. Amounts are decimals with six places, so that sums do not depend on their order.
+    """
+    address = F.when(~is_missing(F.col("addr1")), F.col("addr1").cast("long").cast("string"))
+    keys = {"card": F.col(CARD).cast("string"), "device": F.col(DEVICE), "address": address}
+    pairs = F.array(*[F.struct(F.lit(kind).alias("kind"), key.alias("entity")) for kind, key in keys.items()])
+    amount = F.when(~is_missing(F.col(AMOUNT)), F.col(AMOUNT)).cast("decimal(18,6)")
+    rest = [c for c in df.columns if c not in (CARD, DEVICE, "addr1", AMOUNT, "kind", "entity")]
+    return df.select(*rest, amount.alias(AMOUNT), F.inline(pairs)).where("entity is not null")
+
+
+def profile_sums(known: Column) -> dict[str, tuple[Column, str]]:
+    """The parts of a profile that can be added up, with how two of them are merged. Only rows where ``known`` is true count."""
+    amount = F.when(known, F.col(AMOUNT))
+    return {"n": (F.count_if(known), "sum"), "amounts": (F.count(amount), "sum"), "total": (F.sum(amount), "sum"),
+            "squares": (F.sum((amount * amount).cast("decimal(38,12)")), "sum"), "max_amt": (F.max(amount), "max"),
+            "min_amt": (F.min(amount), "min"), "frauds": (F.sum(F.when(known, F.col(LABEL).cast("long"))), "sum"),
+            "last_dt": (F.max(F.when(known, F.col(TIME))), "max")}
+
+
+def profile_columns() -> dict[str, Column]:
+    """Profile statistics from summed parts: those of a card; devices and addresses use some of them."""
+    n, total = F.col("amounts"), F.col("total").cast("decimal(28,6)")
+    spread = (F.col("squares") * n - total * total).cast("double") / (n * (n - 1))
+    return {"rows": F.col("n"), "amounts": n, "mean_amt": F.col("total").cast("double") / F.nullif(n, F.lit(0)),
+            "std_amt": F.when(n > 1, F.sqrt(F.greatest(spread, F.lit(0.0)))).otherwise(0.0), "max_amt": F.col("max_amt").cast("double"),
+            "min_amt": F.col("min_amt").cast("double"), "fraud_rate": F.col("frauds") / F.col("n"), "last_dt": F.col("last_dt")}
+
+
+def profiles_before(events: DataFrame, known: Column, keys: list[str]) -> DataFrame:
+    """``keys, kind`` and, for each event, the profile of its entity from the ``known`` events before it in (time, id) order.
+
+    An entity's events are cut into time chunks. Each adds what lies before it in its chunk to the sums of
+    earlier chunks, which one small row for each entity and chunk holds, so an entity with a large share of all rows is
+    spread over many tasks. Nothing after an event plays a part in its profile.
+    """
+    parts = profile_sums(known)
+    events, group = value_chunks(events, TIME), ["kind", "entity"]
+    chunks = events.groupBy(*group, "_chunk").agg(*[c.alias(p) for p, (c, _) in parts.items()])
+    earlier = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.select(*group, "_chunk", *[getattr(F, how)(p).over(earlier).alias(f"_{p}") for p, (_, how) in parts.items()])
+    before = Window.partitionBy(*group, "_chunk").orderBy(TIME, ID).rowsBetween(Window.unboundedPreceding, -1)
+    own = events.join(offsets, [*group, "_chunk"]).select(
+        *keys, "kind", *[c.over(before).alias(p) for p, (c, _) in parts.items()], *[f"_{p}" for p in parts])
+    merge = {"sum": lambda a, b: F.coalesce(a + b, a, b), "max": F.greatest, "min": F.least}
+    merged = own.select(*keys, "kind", *[merge[how](F.col(p), F.col(f"_{p}")).alias(p) for p, (_, how) in parts.items()])
+    return merged.where("n > 0").select(*keys, "kind", *[c.alias(name) for name, c in profile_columns().items()])
+
+
 class ProfileStore:
     """Card, device and address profiles kept as one table per kind.
 
