@@ -2,12 +2,14 @@
 
 Features are built as DataFrame columns (train-fitted frequency encodings,
 per-card history windows, sanitised numerics) and assembled into one vector.
-Boosted trees are MLlib regression trees, fitted one after the other to what the trees
-before leave open. MLlib grows them level by level and has no leaf-count cap or L1/L2
-penalty. Each row's margin is stored every few rounds, so no tree is fitted twice and a
-lost executor costs a few rounds at most. Training ends when validation ROC-AUC has not
-improved for a number of rounds, and the trees up to the best round are kept. Rows are
-dealt and sampled by a hash of their id, so a model does not depend on the cluster.
+Boosted trees are MLlib regression trees, fitted to what the trees before leave open. At
+small learning rates a few trees are fitted side by side, each to its own sample of rows, so
+that they share their passes over the data. MLlib grows them level by level and has no
+leaf-count cap or L1/L2 penalty. Each row's margin is stored every few rounds, so no tree is
+fitted twice and a lost executor costs a few rounds at most. Training ends when validation
+ROC-AUC has not improved for a number of rounds, and the trees up to the best round are kept.
+Rows are dealt by a hash of their id and sampled by their place, so a model does not depend
+on the cluster.
 """
 
 from __future__ import annotations
@@ -18,14 +20,12 @@ import os
 import re
 from dataclasses import dataclass, field
 
-import numpy as np
 from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer, ElementwiseProduct, VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,13 +40,16 @@ SCORE_CLIP = 1e-8
 BINNED = "_bin_"
 #: Boosting rounds after which the rows' margins are stored and validation is looked at.
 ROUNDS_PER_STEP = 10
+#: Trees whose learning rates add up to this much are fitted side by side.
+SHARED_STEP = 0.3
 
 
 @dataclass
 class GbtParams:
     """Boosting settings. ``max_iter`` bounds the rounds; ``patience`` rounds without a better validation AUC end them earlier.
 
-    Each tree sees a share of the rows (``subsampling_rate``) and of the features (``feature_fraction``).
+    Each tree sees a share of the rows (``subsampling_rate``), and each of its nodes a share of the features
+    (``feature_fraction``). A round adds one tree.
     """
 
     step_size: float = 0.03
@@ -202,20 +205,19 @@ def train_gbt(df: DataFrame, features: list[str], train_col: str, valid_col: str
     assembler = VectorAssembler(inputCols=bins.getOutputCols(), outputCol="features")
     train, valid = (cut_lineage(assembler.transform(bins.transform(rows[c])).drop(*features, *bins.getOutputCols())) if c else None
                     for c in (train_col, valid_col))
+    at_once = max(1, round(SHARED_STEP / params.step_size))
     trees, weights, auc, kept = [], [], [], params.max_iter
-    for start in range(0, params.max_iter, ROUNDS_PER_STEP):
-        for k in range(start, min(start + ROUNDS_PER_STEP, params.max_iter)):
-            chosen = np.random.default_rng([params.seed, k]).permutation(len(features)) < math.ceil(params.feature_fraction * len(features))
-            # The round is a string, as Spark would compile new code for each number.
-            share = F.pmod(F.xxhash64(F.lit(f"{params.seed}, round {k}"), F.col(key)), F.lit(1_000_000))
-            now = add_margin(train.where(share < round(params.subsampling_rate * 1_000_000)), trees[start:], weights[start:])
-            # A feature that is 0 everywhere is never split on.
-            now = ElementwiseProduct(scalingVec=Vectors.dense(chosen.astype(float)), inputCol="features", outputCol="_chosen").transform(
-                now.withColumn("_open", open_part(label) if k else 2 * F.col(label) - 1))
-            tree = DecisionTreeRegressor(labelCol="_open", featuresCol="_chosen", maxDepth=params.max_depth, maxBins=params.max_bins,
-                                         minInstancesPerNode=params.min_instances_per_node, seed=params.seed + k)
-            trees.append((tree.setWeightCol(weight) if weight else tree).fit(now).setFeaturesCol("features"))
-            weights.append(params.step_size if k else 1.0)
+    while len(trees) < params.max_iter:
+        start = len(trees)
+        while len(trees) < min(start + ROUNDS_PER_STEP, params.max_iter):
+            n = min(at_once, params.max_iter - len(trees)) if trees else 1
+            now = add_margin(train, trees[start:], weights[start:]).withColumn("_open", open_part(label) if trees else 2 * F.col(label) - 1)
+            forest = RandomForestRegressor(labelCol="_open", numTrees=n, bootstrap=False, subsamplingRate=params.subsampling_rate,
+                                           featureSubsetStrategy=str(float(params.feature_fraction)), maxDepth=params.max_depth,
+                                           maxBins=params.max_bins, minInstancesPerNode=params.min_instances_per_node,
+                                           seed=params.seed + len(trees))
+            weights += [params.step_size if trees else 1.0] * n
+            trees += (forest.setWeightCol(weight) if weight else forest).fit(now).trees
         if valid_col:
             auc += staged_auc(valid, trees[start:], weights[start:], label)
             kept, ended = best_round(auc, params.patience)

@@ -7,7 +7,10 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -329,8 +332,8 @@ def rolling_backtest(spark: SparkSession, data_dir: str, folds: int = 3) -> Data
     df = cut_lineage(txn.join(p, ID))
     params = GbtParams(step_size=0.05, max_depth=6, min_instances_per_node=200, subsampling_rate=0.8,
                        feature_fraction=0.75, max_iter=500, patience=25)
-    results = []
-    for i in range(folds):
+
+    def evaluate(i: int) -> DataFrame:
         cut = int(math.floor((0.5 + 0.1 * i) * n))
         fold = df.where(F.col("r") < cut + v).withColumn("_train", F.col("r") < cut).withColumn(
             "_valid", F.col("r") >= cut)
@@ -340,11 +343,11 @@ def rolling_backtest(spark: SparkSession, data_dir: str, folds: int = 3) -> Data
         model = train_gbt(feats, spec.feature_cols, "_train", "_valid", params, weight=None)
         s = fraud_probability(model, feats.where("_valid")).select(F.col(LABEL).cast("int").alias("label"), "score")
         m = confusion_rates(ranking_summary(s, [], threshold=0.5))
-        results.append(m.select(F.lit(str(i)).alias("fold"), "roc_auc", "average_precision", "precision",
-                                "recall", "f1"))
-    allf = results[0]
-    for r in results[1:]:
-        allf = allf.unionByName(r)
+        return cut_lineage(m.select(F.lit(str(i)).alias("fold"), "roc_auc", "average_precision", "precision", "recall", "f1"))
+
+    # Folds do not depend on each other: training them at the same time fills the gaps between one fold's short jobs.
+    with ThreadPool(folds) as pool:
+        allf = reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(spark)(evaluate), range(folds)))
     metrics = ["roc_auc", "average_precision", "precision", "recall", "f1"]
     per = allf.select("fold", F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"))
                                                   for m in metrics])).alias("kv")).select("fold", "kv.*")
