@@ -10,6 +10,7 @@ from txnrisk.plans import evaluation as ev
 from txnrisk.plans import features as ft
 from txnrisk.plans import monitoring as mo
 from txnrisk.plans import profiles as pr
+from txnrisk.plans import review as rv
 from txnrisk.plans import rules as ru
 from txnrisk.plans import splits as sp
 
@@ -44,6 +45,8 @@ CASES = {
     "card_profile": (pr.card_profile, pr.CARD_PROFILE_SQL),
     "point_in_time_profiles": (pr.point_in_time_profiles, pr.POINT_IN_TIME_PROFILES_SQL),
     "profile_store_build": (pr.profile_store_build, pr.PROFILE_STORE_BUILD_SQL),
+    "review_queue": (rv.review_queue, rv.REVIEW_QUEUE_SQL),
+    "shadow_run": (rv.shadow_run, rv.SHADOW_RUN_SQL),
     "rules_evaluate": (ru.rules_evaluate, ru.RULES_EVALUATE_SQL),
     "cascade_cost": (ru.cascade_cost, ru.CASCADE_COST_SQL),
     "psi": (mo.psi_amount, mo.PSI_SQL),

@@ -278,11 +278,16 @@ def cascade_train(spark: SparkSession, data_dir: str, path: str | None = None) -
     return auc.select(F.lit(th).alias("threshold"), F.lit(f2).alias("f2"), "roc_auc")
 
 
-def _cascade_rows(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:
+def _cascade_bundle(spark: SparkSession, data_dir: str, path: str | None):
+    """The saved model of the cascade, which is trained only if none has been saved completely."""
     path = path or _cascade_path(spark, data_dir)
-    if not path_exists(spark, os.path.join(path, "meta")):
+    if not path_exists(spark, os.path.join(path, "meta", "_SUCCESS")):
         cascade_train(spark, data_dir, path)
-    model, spec, meta = load_bundle(spark, path)
+    return load_bundle(spark, path)
+
+
+def _cascade_rows(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:
+    model, spec, meta = _cascade_bundle(spark, data_dir, path)
     th, feats = meta["threshold"], build_features(transactions(spark, data_dir), spec)
     ev = R.evaluate(rule_input(spark, data_dir), R.default_rules()).select(ID, "flagged", "fired")
     flagged = ev.where("flagged").join(feats, ID)
@@ -320,6 +325,26 @@ def cascade_report(spark: SparkSession, data_dir: str, path: str | None = None)
     return _long(c, "", metrics).select("metric", "value")
 
 
+def cascade_ablation(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """What each tier of the saved cascade contributes: its counts with both tiers, the model alone and the rules alone.
+
+    Without the model, flagged rows stay undecided. Every row is scored once and all settings come from one aggregation.
+    """
+    model, spec, meta = _cascade_bundle(spark, data_dir, path)
+    txn = transactions(spark, data_dir)
+    flags = R.evaluate(rule_input(spark, data_dir), R.default_rules()).select(ID, "flagged")
+    rows = fraud_probability(model, build_features(txn, spec)).select(ID, (F.col("score") >= meta["threshold"]).alias("hit")) \
+        .join(flags, ID).join(txn.select(ID, (F.col(LABEL) == 1).alias("fraud")), ID)
+    flagged, hit, fraud, none = F.col("flagged"), F.col("hit"), F.col("fraud"), F.lit(False)
+    settings = {"both": (flagged, none, flagged & hit), "model_only": (F.lit(True), none, hit), "rules_only": (none, flagged, none)}
+    counts = [F.struct(F.lit(name).alias("setting"), F.count(F.lit(1)).alias("rows"), F.count_if(reached).alias("model_rows"),
+                       F.count_if(undecided).alias("undecided_rows"), F.count_if(undecided & fraud).alias("undecided_fraud"),
+                       F.count_if(~undecided & positive & fraud).alias("tp"), F.count_if(~undecided & positive & ~fraud).alias("fp"),
+                       F.count_if(~undecided & ~positive & ~fraud).alias("tn"), F.count_if(~undecided & ~positive & fraud).alias("fn"))
+              for name, (reached, undecided, positive) in settings.items()]
+    return rows.agg(F.array(*counts).alias("settings")).select(F.inline("settings"))
+
+
 def rolling_backtest(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
     """Expanding folds (train on the first 50/60/70% of rows, validate on the next 10%); per fold
     ROC-AUC, average precision, precision, recall and F1 at 0.5, plus their mean and population std."""
