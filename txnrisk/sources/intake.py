@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import NUMERIC
-from ..session import cut_lineage
+from ..session import scratch_path
 from .tables import ID, distinct_by_id
 
 #: What counts as a number in a delivered field.
@@ -57,9 +57,10 @@ def take_in(spark: SparkSession, delivery: str, schema: T.StructType, required:
     They are the folders ``loaded`` and ``quarantine`` under ``out``, which must not exist yet. The quarantine holds each
     ``record`` as delivered, its ``reason`` and its ``key`` where that can be read.
     """
-    parsed = parse_records(read_records(spark, delivery), schema, required)
-    # Stored before it is parted, so that each record is parsed once.
-    parsed = cut_lineage(parsed.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record"))))
+    # Stored as parsed: a filter on the reason would move below the parser's columns and parse a record once for each of them.
+    stored = scratch_path(spark, "records")
+    parse_records(read_records(spark, delivery), schema, required).write.parquet(stored)
+    parsed = spark.read.parquet(stored)
     tables = {"loaded": parsed.where(F.col("reason").isNull()).select(*schema.names),
               "quarantine": parsed.where(F.col("reason").isNotNull()).select(key, "reason", "record")}
     for name, rows in tables.items():
