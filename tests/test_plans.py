@@ -42,3 +42,10 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     for line in scans:
         schema = line[line.index("ReadSchema: "):]
         assert "v12" not in schema and "p_emaildomain" not in schema
+
+
+@pytest.mark.parametrize("job", [en.frequency_encode_job])
+def test_encoders_fit_once(spark, small_dir, job):
+    """The table is split and the encoders are fitted before the joins, not again within each of them."""
+    plan = _plan(job(spark, small_dir))
+    assert "card_txn" not in plan and "Window [" not in plan and "Generate" not in plan

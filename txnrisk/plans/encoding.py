@@ -27,7 +27,10 @@ NON_FEATURES = (ID, TIME, LABEL)
 
 
 def _split(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """All transactions and the train ones. With ``cols`` they are stored, as every fit and every join reads them again."""
     s = labelled_split(spark, data_dir, cols)
+    if cols is not None:
+        s = cut_lineage(s)
     return s, s.where(F.col("split") == "train")
 
 
@@ -138,8 +141,7 @@ def static_features(spark: SparkSession, data_dir: str) -> DataFrame:
     the split, train-only entity statistics, card deviations and pair codes."""
     pair_cols = sorted({c for p in PAIRS for c in p})
     # The split frame feeds eight train-only fits and the deciles: materialise it once.
-    s = cut_lineage(labelled_split(spark, data_dir, [AMOUNT, *STAT_ENTITIES, *pair_cols]))
-    train = s.where(F.col("split") == "train")
+    s, train = _split(spark, data_dir, [AMOUNT, *STAT_ENTITIES, *pair_cols])
     out = time_parts(s, TIME).withColumn("log_amt", log_amount(F.col(AMOUNT)))
     for e in STAT_ENTITIES:
         out = attach_entity_stats(out, train, e, AMOUNT, fill_spread=False)
