@@ -117,3 +117,16 @@ def test_same_second_rows_count_in_id_order(spark):
            entity_history(spark.createDataFrame(rows, SCHEMA), count_windows=(3600,)).collect()}
     # row 4 is exactly one hour after the burst, so all three burst rows count
     assert got == {1: 0, 2: 1, 3: 2, 4: 3, 5: 1}
+
+
+def test_amount_windows_meet_blocks_of_any_length(spark):
+    """Windows of several lengths, rows at their edges and a time before zero."""
+    rows = _rows(seed=5) + [(9_000 + k, t, 9, 1.5 * k, None) for k, t in enumerate([-70, -60, -1, 0, 59, 60, 61, 119, 120, 120, 180])]
+    want = {w: _brute(rows, w) for w in (1, 60, 7_000)}
+    got = entity_history(spark.createDataFrame(rows, SCHEMA), count_windows=(60,), stat_windows=(1, 60, 7_000)).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        k = r["transaction_id"]
+        assert r["cnt_60"] == want[60][k][0]
+        for w in want:
+            assert [r[f"amt_{s}_{w}"] for s in ("mean", "std", "max")] == pytest.approx(want[w][k][1:4], abs=1e-6)

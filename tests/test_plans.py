@@ -44,6 +44,14 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
         assert "v12" not in schema and "p_emaildomain" not in schema
 
 
+@pytest.mark.parametrize("job", [ft.rolling_amount_stats])
+def test_history_windows_only_run_on(spark, small_dir, job):
+    """A frame that slides along with its row would read the whole window again for each row."""
+    plan = _plan(job(spark, small_dir))
+    assert "specifiedwindowframe(RowFrame, unboundedpreceding$()" in plan
+    assert "RangeFrame, -" not in plan
+
+
 @pytest.mark.parametrize("job", [en.frequency_encode_job, en.count_encode_job, en.ordinal_encode_job, en.interaction_encode])
 def test_encoders_fit_once(spark, small_dir, job):
     """The table is split and the encoders are fitted before the joins, not again within each of them."""
