@@ -44,7 +44,7 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
         assert "v12" not in schema and "p_emaildomain" not in schema
 
 
-@pytest.mark.parametrize("job", [ft.rolling_amount_stats])
+@pytest.mark.parametrize("job", [ft.rolling_amount_stats, ft.history_features])
 def test_history_windows_only_run_on(spark, small_dir, job):
     """A frame that slides along with its row would read the whole window again for each row."""
     plan = _plan(job(spark, small_dir))
