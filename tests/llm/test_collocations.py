@@ -52,7 +52,7 @@ def rows():
 @pytest.mark.parametrize("shard, block, bits", [(2_000_000, 1_000_000, 26), (500, 300, 7)])
 def test_collocations_match_plain_counting(spark, rows, monkeypatch, shard, block, bits):
     """The second case has many shards and blocks, and a sieve too small to sort out much."""
-    for name, value in (("SHARD_WORDS", shard), ("BLOCK_PHRASES", block), ("SIEVE_BITS", bits)):
+    for name, value in (("SHARD_WORDS", shard), ("BLOCK_PHRASES", block), ("SIEVE_BITS", bits), ("PLACES", shard // 10)):
         monkeypatch.setattr(module, name, value)
     docs = spark.createDataFrame([(t, lang, "x") for t, lang in rows], "text string, lang string, n string")
     assert sorted(tuple(r) for r in collocations(docs, top=150, least=8).collect()) == expected(rows, 8, 150)
@@ -64,6 +64,11 @@ def test_nothing_common(spark):
     assert collocations(docs.limit(0)).count() == 0
 
 
+def test_shards_shorter_than_a_phrase(spark):
+    docs = spark.createDataFrame([("w", "en")] * 8, "text string, lang string").repartition(8)
+    assert collocations(docs, least=8).count() == 0
+
+
 @pytest.mark.parametrize("n, bits", [(2, 5), (3, 17), (4, 32)])
 def test_packing_can_be_undone(n, bits):
     words = [np.random.default_rng(k).integers(0, 1 << bits, 1000).astype(np.uint64) for k in range(n)]

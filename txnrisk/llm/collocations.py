@@ -27,6 +27,8 @@ from txnrisk.session import ship_by_value
 PIECE_BYTES = bytes(b + 32 if 65 <= b <= 90 else 46 if chr(b) in ".,;:!?\n\v\f\r" else b for b in range(256))
 #: Words of a shard, and phrases of a filter block, that a task handles at once.
 SHARD_WORDS, BLOCK_PHRASES = 2_000_000, 1_000_000
+#: Places of a shard's text that are packed at once, so that only the phrases found take memory for the whole shard.
+PLACES = 200_000
 #: Bits of the fixed-size table that tells in which places a longer phrase may be common.
 SIEVE_BITS = 26
 
@@ -161,14 +163,17 @@ def common_phrases(texts: DataFrame, n: int, bits: int, windows: int, least: int
     def count(slices):
         for batch in slices:
             for text in batch.column("text"):
-                text = restored(text.as_py(), 1)[0]
-                at = np.flatnonzero(np.logical_and.reduce([text[k:len(text) - n + 1 + k] > 0 for k in range(n)]))
-                if known:
-                    slot = slots(*Packing(n - 1, bits).pack([text[k:len(text) - n + 2 + k] for k in range(n - 1)]))
-                    common = known.value[slot >> 5] >> (slot & 31).astype(np.uint32) & 1
-                    at = at[(common[at] & common[at + 1]) > 0]
-                a, b = packing.pack([text[at + k] for k in range(n)])
-                a, b, times = merged(a, b, np.ones(len(a), np.uint64))
+                text, found = restored(text.as_py(), 1)[0], []
+                for start in range(0, max(1, len(text) - n + 1), PLACES):
+                    piece = text[start:start + PLACES + n - 1]
+                    at = np.flatnonzero(np.logical_and.reduce([piece[k:max(0, len(piece) - n + 1) + k] > 0 for k in range(n)]))
+                    if known:
+                        slot = slots(*Packing(n - 1, bits).pack([piece[k:len(piece) - n + 2 + k] for k in range(n - 1)]))
+                        common = known.value[slot >> 5] >> (slot & 31).astype(np.uint32) & 1
+                        at = at[(common[at] & common[at + 1]) > 0]
+                    a, b = packing.pack([piece[at + k] for k in range(n)])
+                    found.append(merged(a, b, np.ones(len(a), np.uint64)))
+                a, b, times = merged(*map(np.concatenate, zip(*found)))
                 block = (a >> shift).astype(np.int64)
                 first = np.flatnonzero(np.diff(block, prepend=-1))
                 for k, end in zip(first.tolist(), [*first[1:].tolist(), len(a)]):
