@@ -57,3 +57,9 @@ def test_encoders_fit_once(spark, small_dir, job):
     """The table is split and the encoders are fitted before the joins, not again within each of them."""
     plan = _plan(job(spark, small_dir))
     assert "card_txn" not in plan and "Window [" not in plan and "Generate" not in plan
+
+
+def test_static_features_join_before_they_widen_rows(spark, small_dir):
+    plan = en.static_features(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Join", 1)
+    assert "hour_sin" in above and "hour_sin" not in below

@@ -142,19 +142,25 @@ def static_features(spark: SparkSession, data_dir: str) -> DataFrame:
     pair_cols = sorted({c for p in PAIRS for c in p})
     # The split frame feeds eight train-only fits and the deciles: materialise it once.
     s, train = _split(spark, data_dir, [AMOUNT, *STAT_ENTITIES, *pair_cols])
-    out = time_parts(s, TIME).withColumn("log_amt", log_amount(F.col(AMOUNT)))
+    # Each join may shuffle all rows, so the ones that add least come first and what needs no join comes last.
+    out = s.join(split_deciles(s).select(ID, "decile"), ID, "left")
+    out = pair_encode(train, out, PAIRS, TIME, ID)
     for e in STAT_ENTITIES:
         out = attach_entity_stats(out, train, e, AMOUNT, fill_spread=False)
+    joined = [c for c in out.columns if c not in s.columns]
+    codes = [f"{a}_{b}_code" for a, b in PAIRS]
+    out = time_parts(out, TIME).withColumn("log_amt", log_amount(F.col(AMOUNT)))
+    clock = [c for c in out.columns if c not in s.columns and c not in joined]
     for e in ("card1", "card2"):
         rm, z, rmed = deviation_columns(F.col(AMOUNT), F.col(f"{e}_amt_mean"), F.col(f"{e}_amt_std"),
                                         F.col(f"{e}_amt_median"))
         out = out.withColumns({f"{e}_amt_ratio_mean": rm, f"{e}_amt_z": z, f"{e}_amt_ratio_median": rmed})
+    deviations = [c for c in out.columns if c not in s.columns and c not in joined and c not in clock]
     for e in STAT_ENTITIES:
         out = out.withColumns({f"{e}_amt_std": F.coalesce(f"{e}_amt_std", F.lit(0.0)),
                                f"{e}_amt_count": F.coalesce(f"{e}_amt_count", F.lit(0)).cast("long")})
-    out = pair_encode(train, out, PAIRS, TIME, ID)
-    deciles = split_deciles(s).select(ID, "decile")
-    return out.join(deciles, ID, "left").drop("r")
+    stats = [c for c in joined if c != "decile" and c not in codes]
+    return out.select(ID, *[c for c in s.columns if c not in (ID, "r")], *clock, *stats, *deviations, *codes, "decile")
 
 
 def drop_constant(spark: SparkSession, data_dir: str, threshold: float = 0.999) -> DataFrame:
