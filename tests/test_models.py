@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
 
 from txnrisk.operators import models
 from txnrisk.operators.models import FeatureSpec, GbtParams, best_round, fraud_probability, gain_importance, load_bundle, save_bundle, train_gbt
@@ -70,3 +71,14 @@ def test_model_does_not_depend_on_partitions(labelled, monkeypatch):
     params = GbtParams(max_depth=3, min_instances_per_node=20, max_iter=4)
     few, many = (train_gbt(labelled.repartition(n, "a"), ["a", "b", "unused"], "t", None, params, weight=None) for n in (2, 13))
     assert rounded(few.stages[-1].toDebugString) == rounded(many.stages[-1].toDebugString)
+
+
+def test_stored_bins_are_small_and_unchanged(spark):
+    rows = spark.range(2000).selectExpr("id", *[f"cast((id * {k + 3}) % 61 as double) as f{k}" for k in range(40)])
+    names = [f"f{k}" for k in range(40)]
+    bins = models.fit_bins(rows, names, 64)
+    binned = VectorAssembler(inputCols=bins.getOutputCols(), outputCol="features").transform(bins.transform(rows)).select("id", "features")
+    stored = models.stored_bins(binned)
+    assert stored.schema["features"].metadata == binned.schema["features"].metadata != {}
+    assert sorted(stored.collect()) == sorted(binned.collect())
+    assert "array<smallint>" in stored._jdf.queryExecution().optimizedPlan().collectLeaves().head().schema().toDDL().lower()
