@@ -63,3 +63,8 @@ def test_static_features_join_before_they_widen_rows(spark, small_dir):
     plan = en.static_features(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     above, below = plan.split("Join", 1)
     assert "hour_sin" in above and "hour_sin" not in below
+
+
+def test_split_does_not_broadcast_a_row_for_each_transaction(spark, small_dir):
+    plan = _plan(sp.labelled_split(spark, small_dir, ["card4"]))
+    assert "SortMergeJoin [transaction_id" in plan and "BroadcastHashJoin [transaction_id" not in plan
