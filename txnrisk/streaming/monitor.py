@@ -4,14 +4,16 @@ Only a transaction's latest score counts, and a re-score can arrive long
 after the first one and fall into another hour. Two chained stateful steps keep
 the hourly figures exact:
 
-1. ``latest_state`` keyed by transaction keeps its current latest score and,
+1. ``latest_state`` keeps the current latest score of each transaction and,
    when a later one replaces it, emits a removal from the old hour and an
-   insertion into the new hour.
-2. ``window_partials`` keyed by ``(hour, salt)`` applies those changes to the
-   hour's scores in its share of transactions (``salt`` is a hash of the id,
-   so a busy hour is spread over many keys) and emits the partial summary:
+   insertion into the new hour. Transactions are dealt to shards by a hash of their id.
+2. ``window_partials`` keyed by ``(day, salt)`` applies those changes to the
+   scores of the day's hours in its share of transactions (``salt`` comes from the id,
+   so a busy hour is spread over many keys) and emits the partial summary of each changed hour:
    rows, scores below 0.5, sum, max, min and counts per drift bin.
 
+Each call handles all transactions of its key with array operations.
+
 ``fold_partials`` then combines the latest partials of each hour, a table of
 hours times salts.
 """
@@ -36,41 +38,26 @@ from .io import SEQ
 SALTS = 16
 MAX_BINS = 10
 APPROVE_BELOW = 0.5
-LATEST_STATE = "scored_at timestamp, score double, window_start timestamp, changes long"
+SHARDS = 1024
+LATEST_STATE = "latest binary"
 PARTIAL_STATE = "rows binary, seq long"
 
 
-def _valid(score) -> bool:
-    return score is not None and not pd.isna(score)
-
-
 def _latest_fn(salts: int):
+    order = ["scored_at", "_rank"]
+
     def update(group: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(frames), ignore_index=True)
-        cands = [(r.scored_at, r.score, r.window_start) for r in new.itertuples(index=False)]
-        old = state.get if state.exists else None
-        if old is not None:
-            cands.append((pd.Timestamp(old[0]), old[1], pd.Timestamp(old[2])))
-
-        def order(c):
-            s = c[1]
-            return (pd.Timestamp(c[0]), -np.inf if s is None or (not isinstance(s, float) and pd.isna(s))
-                    else (np.inf if np.isnan(s) else s))
-
-        best = max(cands, key=order)
-        if old is not None and order(best) == order((pd.Timestamp(old[0]), old[1], old[2])):
-            return
-        tid = group[0]
-        salt = int(tid) % salts
-        out, change = [], old[3] + 1 if old is not None else 1
-        if old is not None and _valid(old[1]):
-            out.append((pd.Timestamp(old[2]), salt, tid, float(old[1]), -1, change))
-        if _valid(best[1]):
-            out.append((pd.Timestamp(best[2]), salt, tid, float(best[1]), 1, change))
-        kept = None if best[1] is None or (not isinstance(best[1], float) and pd.isna(best[1])) else float(best[1])
-        state.update((pd.Timestamp(best[0]).to_pydatetime(), kept, pd.Timestamp(best[2]).to_pydatetime(), change))
-        if out:
-            yield pd.DataFrame(out, columns=["window_start", "salt", ID, "score", "op", "change"])
+        new = pd.concat(list(frames), ignore_index=True).drop(columns="_shard").assign(change=0)
+        old = _unpack(state.get[0]) if state.exists else new.iloc[:0]
+        # Of equal scores the stored one comes last and stays; its ``change`` is above 0.
+        last = pd.concat([old, new], ignore_index=True).sort_values([ID, *order, "change"]).drop_duplicates(ID, keep="last")
+        fresh = last["change"] == 0
+        replaced = old[old[ID].isin(last.loc[fresh, ID])].assign(op=-1)
+        last.loc[fresh, "change"] = last.loc[fresh, ID].map(replaced.set_index(ID)["change"]).fillna(0).astype("int64") + 1
+        state.update((_pack(last[new.columns]),))
+        out = pd.concat([replaced.assign(change=replaced["change"] + 1), last[fresh].assign(op=1)])
+        out = out[out["score"].notna()]
+        yield out.assign(salt=out[ID] % salts)[["window_start", "salt", ID, "score", "op", "change"]]
 
     return update
 
@@ -80,14 +67,16 @@ def latest_state(scores: DataFrame, salts: int = SALTS) -> DataFrame:
 
     ``change`` counts a transaction's changes, so that several can be applied in order at once.
     """
-    rows = scores.select(ID, F.col("scored_at").cast("timestamp").alias("scored_at"), "score",
+    score = F.col("score")
+    rank = F.when(score.isNull(), -np.inf).when(F.isnan(score), np.inf).otherwise(score)  # of scores made at the same time
+    rows = scores.select(ID, F.col("scored_at").cast("timestamp").alias("scored_at"), "score", rank.alias("_rank"),
                          F.window(F.col("scored_at").cast("timestamp"), "1 hour").start.alias("window_start"))
     out = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("salt", T.LongType()),
                         T.StructField(ID, T.LongType()), T.StructField("score", T.DoubleType()),
                         T.StructField("op", T.IntegerType()), T.StructField("change", T.LongType())])
     fn = _latest_fn(salts)
     ship_by_value(fn)
-    return rows.groupBy(ID).applyInPandasWithState(fn, out, LATEST_STATE, "append", GroupStateTimeout.NoTimeout)
+    return rows.withColumn("_shard", F.pmod(F.hash(ID), F.lit(SHARDS))).groupBy("_shard").applyInPandasWithState(fn, out, LATEST_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def _partial_fn(edges: list[float]):
@@ -95,22 +84,22 @@ def _partial_fn(edges: list[float]):
 
     def update(group: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         ch = pd.concat(list(frames), ignore_index=True)
-        if state.exists:
-            cur, seq = _unpack(state.get[0]), state.get[1]
-        else:
-            cur, seq = pd.DataFrame({ID: pd.Series(dtype="int64"), "score": pd.Series(dtype="float64")}), 0
-        last = ch.sort_values(["change", "op"]).drop_duplicates(ID, keep="last")
-        cur = pd.concat([cur[~cur[ID].isin(last[ID])], last.loc[last["op"] > 0, [ID, "score"]]], ignore_index=True)
+        place = ["window_start", ID]
+        last = ch.sort_values(["change", "op"]).drop_duplicates(place, keep="last")
+        cur, seq = (_unpack(state.get[0]), state.get[1]) if state.exists else (last.loc[:, [*place, "score"]].iloc[:0], 0)
+        kept = ~pd.MultiIndex.from_frame(cur[place]).isin(pd.MultiIndex.from_frame(last[place]))
+        cur = pd.concat([cur[kept], last.loc[last["op"] > 0, [*place, "score"]]], ignore_index=True)
         seq += 1
         state.update((_pack(cur), seq))
-        s = cur["score"].to_numpy(np.float64)
-        bins = np.searchsorted(e, s, side="right") if len(e) else np.zeros(len(s), dtype=int)
-        counts = np.bincount(bins, minlength=MAX_BINS)[:MAX_BINS]
-        row = {"window_start": group[0], "salt": group[1], "rows": len(s),
-               "low": int((s < APPROVE_BELOW).sum()), "total": float(s.sum()),
-               "max_score": float(s.max()) if len(s) else None, "min_score": float(s.min()) if len(s) else None,
-               **{f"b{i}": int(counts[i]) for i in range(MAX_BINS)}, SEQ: seq}
-        yield pd.DataFrame([row])
+        hours = pd.Index(ch["window_start"].unique())
+        hour = hours.get_indexer(cur["window_start"])
+        s, hour = cur["score"].to_numpy(np.float64)[hour >= 0], hour[hour >= 0]
+        counts = np.bincount(hour * MAX_BINS + np.searchsorted(e, s, side="right"), minlength=len(hours) * MAX_BINS)
+        by_hour = pd.Series(s).groupby(hour).agg(["sum", "max", "min"]).reindex(range(len(hours)))
+        yield pd.DataFrame({"window_start": hours, "salt": group[1], "rows": np.bincount(hour, minlength=len(hours)),
+                            "low": np.bincount(hour[s < APPROVE_BELOW], minlength=len(hours)), "total": by_hour["sum"].fillna(0.0),
+                            "max_score": by_hour["max"], "min_score": by_hour["min"],
+                            **{f"b{i}": counts[i::MAX_BINS] for i in range(MAX_BINS)}, SEQ: seq})
 
     return update
 
@@ -128,7 +117,7 @@ def window_partials(changes: DataFrame, edges: list[float]) -> DataFrame:
         raise ValueError(f"at most {MAX_BINS - 1} bin edges")
     fn = _partial_fn(edges)
     ship_by_value(fn)
-    return changes.groupBy("window_start", "salt").applyInPandasWithState(
+    return changes.withColumn("_day", F.date_trunc("day", "window_start")).groupBy("_day", "salt").applyInPandasWithState(
         fn, PARTIAL_SCHEMA, PARTIAL_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
