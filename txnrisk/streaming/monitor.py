@@ -47,7 +47,7 @@ def _latest_fn(salts: int):
     order = ["scored_at", "_rank"]
 
     def update(group: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(frames), ignore_index=True).drop(columns="_shard").assign(change=0)
+        new = pd.concat(list(frames), ignore_index=True).drop(columns="_shard", errors="ignore").assign(change=0)
         old = _unpack(state.get[0]) if state.exists else new.iloc[:0]
         # Of equal scores the stored one comes last and stays; its ``change`` is above 0.
         last = pd.concat([old, new], ignore_index=True).sort_values([ID, *order, "change"]).drop_duplicates(ID, keep="last")
@@ -84,6 +84,8 @@ def _partial_fn(edges: list[float]):
 
     def update(group: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         ch = pd.concat(list(frames), ignore_index=True)
+        if "window_start" not in ch:  # the group is one hour
+            ch["window_start"] = group[0]
         place = ["window_start", ID]
         last = ch.sort_values(["change", "op"]).drop_duplicates(place, keep="last")
         cur, seq = (_unpack(state.get[0]), state.get[1]) if state.exists else (last.loc[:, [*place, "score"]].iloc[:0], 0)
