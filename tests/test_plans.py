@@ -68,3 +68,10 @@ def test_static_features_join_before_they_widen_rows(spark, small_dir):
 def test_split_does_not_broadcast_a_row_for_each_transaction(spark, small_dir):
     plan = _plan(sp.labelled_split(spark, small_dir, ["card4"]))
     assert "SortMergeJoin [transaction_id" in plan and "BroadcastHashJoin [transaction_id" not in plan
+
+
+def test_split_moves_wide_rows_whole(spark, small_dir):
+    """Repeats are dropped without an aggregate for each of the many columns."""
+    split = sp.labelled_split(spark, small_dir)
+    wide = [line for line in _plan(split).splitlines() if "Aggregate" in line and "v12" in line]
+    assert not wide and split.count() == split.select("transaction_id").distinct().count()
