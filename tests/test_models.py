@@ -9,8 +9,11 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 
 from txnrisk.operators import models
-from txnrisk.operators.models import FeatureSpec, GbtParams, best_round, fraud_probability, gain_importance, load_bundle, save_bundle, train_gbt
+from txnrisk.operators.models import FeatureSpec, GbtParams, best_round, build_features, fit_features, fraud_probability, gain_importance, load_bundle, save_bundle, train_gbt
 from txnrisk.operators.ranking import ranking_summary
+from txnrisk.session import compile_wide_rows
+
+from .test_order import joined_columns
 
 
 def test_training_goes_on_past_weak_rounds_and_keeps_the_best():
@@ -82,3 +85,22 @@ def test_stored_bins_are_small_and_unchanged(spark):
     assert stored.schema["features"].metadata == binned.schema["features"].metadata != {}
     assert sorted(stored.collect()) == sorted(binned.collect())
     assert "array<smallint>" in stored._jdf.queryExecution().optimizedPlan().collectLeaves().head().schema().toDDL().lower()
+
+
+def test_encodings_are_joined_to_packed_rows(spark):
+    rows = spark.range(100).selectExpr("id as transaction_id", "if(id < 25, 'x', 'y') as kind", *[f"if(id = {k}, null, id) as n{k}" for k in range(40)],
+                                       "if(id < 50, null, 'z') as other")
+    got = build_features(rows, fit_features(rows, history=False))
+    assert got.columns == ["transaction_id", *[f"n{k}" for k in range(40)], "kind_freq", "other_freq"]
+    assert got.where("transaction_id = 3").first() == (3, *[0 if k == 3 else 3 for k in range(40)], 0.25, 0.0)
+    assert max(joined_columns(got)) < 10
+
+
+def test_wide_rows_are_compiled_unless_the_session_has_a_limit_of_its_own(spark):
+    own, limit = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    own.conf.set(limit, "65535")
+    compile_wide_rows(own)
+    assert own.conf.get(limit) == "8000"
+    own.conf.set(limit, "9000")
+    compile_wide_rows(own)
+    assert own.conf.get(limit) == "9000"

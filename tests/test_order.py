@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from txnrisk.operators.order import chronological_positions, chunk_ordered, hash_sample
+from txnrisk.operators.order import attach_split, chronological_positions, chunk_ordered, hash_sample
 
 
 def test_positions_are_exact_with_thousands_of_rows_in_one_second(spark):
@@ -25,3 +25,22 @@ def test_hash_sample_is_the_lowest_hashes_whatever_the_cutoff(spark):
     for rows in (1, 300, 49_900, 60_000):
         assert {r[0] for r in hash_sample(ids, rows, 7).collect()} == set(by_hash[:rows])
     assert hash_sample(ids.limit(0), 10, 7).count() == 0
+
+
+def joined_columns(df):
+    """How many columns each join of the plan of ``df`` hands on."""
+    def walk(plan):
+        own = [plan.output().size()] if plan.nodeName() == "Join" else []
+        return own + [n for k in range(plan.children().size()) for n in walk(plan.children().apply(k))]
+    return walk(df._jdf.queryExecution().optimizedPlan())
+
+
+def test_wide_rows_are_joined_packed_and_come_out_unchanged(spark):
+    numbers = [f"if(id % 7 = {k % 7}, null, id * {k}) as n{k}" for k in range(40)]
+    rows = spark.range(200).selectExpr(numbers[0], "id as transaction_id", "if(id % 3 = 0, null, 'a') as s", "1000 - id as transaction_dt",
+                                       *numbers[1:])
+    got = attach_split(rows.union(rows.limit(50)))
+    assert got.columns == ["transaction_id", *[c for c in rows.columns if c != "transaction_id"], "r", "split"]
+    assert sorted(map(str, got.select(*rows.columns).collect())) == sorted(map(str, rows.collect()))
+    assert {r["transaction_id"]: r["r"] for r in got.collect()} == {k: 199 - k for k in range(200)}
+    assert max(joined_columns(got)) < 10
