@@ -79,3 +79,13 @@ def test_majority_baseline_predicts_the_common_class(spark, small_dir):
     labels = md._split_frame(spark, small_dir, False).where("split = 'validation'").toPandas().is_fraud
     assert (got["predicted"], got["roc_auc"]) == (0, 0.5)
     assert (got["average_precision"], got["accuracy"]) == pytest.approx((labels.mean(), 1 - labels.mean()))
+
+
+def test_model_inputs_are_built_without_gathering_rows_in_an_aggregate(spark, tmp_path):
+    """Almost every transaction has its own id, so an aggregate would hold all rows of a task in memory."""
+    rows = spark.range(50).selectExpr("id as transaction_id", "id as transaction_dt", "if(id = 3, null, id / 2) as amount", "cast(id % 2 as int) as is_fraud")
+    rows.union(rows).write.parquet(f"{tmp_path}/card_txn.parquet")
+    got = en.feature_matrix(spark, str(tmp_path))
+    assert "Aggregate" not in got._jdf.queryExecution().optimizedPlan().toString()
+    found = {r["transaction_id"]: (r["label"], r["features"]) for r in got.collect()}
+    assert got.count() == len(found) == 50 and found[5] == (1, [2.5]) and math.isnan(found[3][1][0])

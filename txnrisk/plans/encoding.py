@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from ..functions.columns import log_amount, time_parts
 from ..operators.encoders import count_encode, frequency_encode, ordinal_encode, pair_encode
 from ..operators.entity_stats import attach_entity_stats, deviation_columns
+from ..operators.order import one_row_each
 from ..operators.selection import constant_filter, feature_array, numeric_feature_columns, variance_filter
 from ..session import cut_lineage
-from ..sources.tables import AMOUNT, CARD, ID, LABEL, TIME, transactions
+from ..sources.tables import AMOUNT, CARD, ID, LABEL, LABELLED, TIME, read_table, transactions
 from .evaluation import SPLIT_SQL
 from .features import split_deciles
 from .splits import labelled_split
@@ -179,6 +180,6 @@ def drop_low_variance(spark: SparkSession, data_dir: str, threshold: float = 1e-
 
 def feature_matrix(spark: SparkSession, data_dir: str, drop: tuple[str, ...] = ()) -> DataFrame:
     """transaction_id, label and the numeric features (table order) as array<double>, NaN for missing."""
-    txn = transactions(spark, data_dir)
+    txn = read_table(spark, data_dir, LABELLED)
     cols = numeric_feature_columns(txn, NON_FEATURES + tuple(drop))
-    return txn.select(ID, F.col(LABEL).cast("int").alias("label"), feature_array(txn, cols).alias("features"))
+    return one_row_each(txn.select(ID, F.col(LABEL).cast("int").alias("label"), feature_array(txn, cols).alias("features")))
