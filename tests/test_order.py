@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from txnrisk.operators.order import attach_split, chronological_positions, chunk_ordered, hash_sample
+from txnrisk.operators.order import attach_split, chronological_positions, chunk_ordered, distinct_rows, hash_sample
 
 
 def test_positions_are_exact_with_thousands_of_rows_in_one_second(spark):
@@ -39,6 +39,7 @@ def test_wide_rows_are_joined_packed_and_come_out_unchanged(spark):
     numbers = [f"if(id % 7 = {k % 7}, null, id * {k}) as n{k}" for k in range(40)]
     rows = spark.range(200).selectExpr(numbers[0], "id as transaction_id", "if(id % 3 = 0, null, 'a') as s", "1000 - id as transaction_dt",
                                        *numbers[1:])
+    assert sorted(map(str, distinct_rows(rows.union(rows)).collect())) == sorted(map(str, rows.collect()))
     got = attach_split(rows.union(rows.limit(50)))
     assert got.columns == ["transaction_id", *[c for c in rows.columns if c != "transaction_id"], "r", "split"]
     assert sorted(map(str, got.select(*rows.columns).collect())) == sorted(map(str, rows.collect()))
